@@ -1,0 +1,38 @@
+-- Best 75 presence chi-square terms per category of the reviews (textbook profile).
+WITH stop AS (
+  SELECT DISTINCT regexp_replace(line, '^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g') AS word
+  FROM stopword_lines WHERE list_name = 'en_basic'
+), docs AS (
+  SELECT review_text AS text, category FROM reviews
+  WHERE review_text IS NOT NULL AND category IS NOT NULL
+), pieces AS (
+  SELECT category, unnest(regexp_split_to_array(text,
+    '[\p{Nd}\x{20}\x{9}\x{d}\x{a}\x{21}\x{22}\x{23}\x{24}\x{25}\x{26}\x{27}\x{28}\x{29}\x{2a}\x{2b}\x{2c}\x{2d}\x{2e}\x{2f}\x{3a}\x{3b}\x{3d}\x{3f}\x{40}\x{5b}\x{5d}\x{5f}\x{7b}\x{7d}\x{7e}\x{a7}\x{20ac}]+')) AS piece,
+    row_number() OVER () AS doc
+  FROM docs
+), postings AS (
+  SELECT DISTINCT doc, category, lower(piece) AS term FROM pieces
+  WHERE length(piece) >= 2 AND lower(piece) NOT IN (SELECT word FROM stop WHERE word <> '')
+), a AS (
+  SELECT category, term, count(*)::BIGINT AS a FROM postings GROUP BY ALL
+), nc AS (
+  SELECT category, count(*)::BIGINT AS n_c FROM docs GROUP BY ALL
+), cells AS (
+  SELECT a.category, a.term, a.a,
+         (sum(a.a) OVER (PARTITION BY a.term) - a.a)::BIGINT AS b,
+         (nc.n_c - a.a)::BIGINT AS c,
+         (SELECT sum(n_c) FROM nc)::BIGINT AS n
+  FROM a JOIN nc USING (category)
+), scored AS (
+  SELECT category, term,
+         n::DOUBLE * ((a::DOUBLE * (n - a - b - c)::DOUBLE - b::DOUBLE * c::DOUBLE)
+                      * (a::DOUBLE * (n - a - b - c)::DOUBLE - b::DOUBLE * c::DOUBLE))
+         / nullif((((a + b)::DOUBLE * ((c + (n - a - b - c)))::DOUBLE)
+                   * ((a + c)::DOUBLE * ((b + (n - a - b - c)))::DOUBLE)), 0) AS chi2
+  FROM cells
+), ranked AS (
+  SELECT category, term, chi2,
+         row_number() OVER (PARTITION BY category ORDER BY chi2 DESC, term ASC)::INTEGER AS rank
+  FROM scored WHERE chi2 IS NOT NULL
+)
+SELECT category, term, chi2, rank FROM ranked WHERE rank <= 75
