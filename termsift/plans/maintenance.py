@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.operators import partial, scoring, selection
+from termsift.plans import sql_text as S
 from termsift.operators.versions import merge_latest
 from termsift.session import new_work_dir
 from termsift.sources.snapshots import SnapshotTable
@@ -52,3 +53,25 @@ def partial_counts_top_terms(spark: SparkSession, data_dir: str, k: int = 75) ->
     scores = scoring.chi2_scores(scoring.contingency_table(counts))
     return selection.top_terms(scores, k).select("category", "term", "chi2",
                                                  F.col("rank").cast("int"))
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+
+STOPWORD_SET_SQL = (f"SELECT DISTINCT list_name, {S.strip('line')} AS word FROM stopword_lines "
+                    f"WHERE {S.strip('line')} <> ''")
+
+REVIEWS_LATEST_VERSIONS_SQL = (
+    "SELECT review_id, reviewer_id, asin, category, review_text, summary, rating, helpful_votes, "
+    "total_votes, review_time, arrived_at FROM reviews "
+    "QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrived_at DESC) = 1")
+
+MERGE_PARTIAL_COUNTS_SQL = ("SELECT category, term, sum(n)::BIGINT AS n FROM partial_counts "
+                            "GROUP BY category, term")
+
+PARTIAL_COUNTS_TOP_TERMS_SQL = (
+    S.with_(S.cells(counts=(
+        "a AS (SELECT category, term, sum(n)::BIGINT AS a FROM partial_counts "
+        "WHERE term IS NOT NULL GROUP BY ALL),\n"
+        "nc AS (SELECT category, sum(n)::BIGINT AS n_c FROM partial_counts "
+        "WHERE term IS NULL GROUP BY ALL)")), S.SCORED, S.ranked())
+    + "SELECT category, term, chi2, rank FROM ranked")

@@ -13,6 +13,7 @@ from termsift.operators import counts as C
 from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.plans import corpora
+from termsift.plans import sql_text as S
 from termsift.plans.presence import presence_top_terms
 from termsift.profiles import DEFAULT_K, DEFAULT_MIN_LENGTH, TEXTBOOK, Profile
 
@@ -95,3 +96,39 @@ def statistic_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("p").cast("long").alias("presence_terms"),
         F.sum("o").cast("long").alias("occurrence_terms"),
         F.sum(F.col("p") * F.col("o")).cast("long").alias("shared_terms"))
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+
+def _token_sql(*ctes: str) -> str:
+    return S.with_(S.stopwords(corpora.REVIEW_STOPWORDS), S.REVIEW_DOCUMENTS, S.TOKENS,
+                   S.expected(), *ctes)
+
+
+CATEGORY_TERM_FREQUENCY_SQL = _token_sql() + "SELECT category, term, observed FROM freq"
+
+CATEGORY_TOKEN_TOTALS_SQL = (_token_sql()
+                             + "SELECT category, sum(observed)::BIGINT AS t_c FROM freq "
+                               "GROUP BY category")
+
+TERM_TOKEN_TOTALS_SQL = (_token_sql()
+                         + "SELECT term, sum(observed)::BIGINT AS t_t FROM freq GROUP BY term")
+
+CORPUS_TOKEN_TOTAL_SQL = _token_sql() + "SELECT coalesce(sum(observed), 0)::BIGINT AS t FROM freq"
+
+EXPECTED_FREQUENCY_SQL = _token_sql() + "SELECT category, term, observed, expected FROM expected"
+
+OCCURRENCE_SCORES_SQL = (_token_sql(S.OCCURRENCE_SCORED)
+                         + "SELECT category, term, score FROM occ")
+
+OCCURRENCE_TOP_TERMS_SQL = (
+    _token_sql(S.OCCURRENCE_SCORED, S.ranked("occ", "score", extra=", observed, expected"))
+    + "SELECT category, term, score, observed, expected, rank FROM ranked")
+
+STATISTIC_AGREEMENT_SQL = (
+    f"WITH p AS ({S.presence_top(S.REVIEW_DOCUMENTS, corpora.REVIEW_STOPWORDS)}),\n"
+    f"o AS ({OCCURRENCE_TOP_TERMS_SQL})\n"
+    "SELECT coalesce(p.category, o.category) AS category, count(p.term)::BIGINT AS presence_terms, "
+    "count(o.term)::BIGINT AS occurrence_terms, "
+    "count(*) FILTER (WHERE p.term IS NOT NULL AND o.term IS NOT NULL)::BIGINT AS shared_terms "
+    "FROM p FULL JOIN o ON p.category = o.category AND p.term = o.term GROUP BY 1")

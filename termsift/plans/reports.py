@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termsift.operators import report as R
 from termsift.operators import selection
 from termsift.plans import corpora
+from termsift.plans import sql_text as S
 from termsift.plans.occurrence import occurrence_ranked
 from termsift.plans.presence import presence_top_terms
 from termsift.profiles import DEFAULT_K, Profile
@@ -110,3 +111,48 @@ def merged_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_dictionary_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct selected terms in code-point order."""
     return selection.merged_dictionary(_selection(spark, data_dir)[1], distinct=True)
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+
+def _selection_sql(*ctes: str, as_written: bool = False) -> str:
+    postings = S.AS_WRITTEN_POSTINGS if as_written else S.PRESENCE_POSTINGS
+    return S.with_(S.stopwords(corpora.REVIEW_STOPWORDS), S.REVIEW_DOCUMENTS, postings,
+                   S.cells(1 if as_written else -1), S.SCORED, S.ranked(), *ctes)
+
+
+_ITEMS = f"string_agg(term || ':' || {S.six_decimals('chi2')}, ' ' ORDER BY rank)"
+_DICTIONARY = "coalesce(string_agg(term, ' ' ORDER BY term), '')"
+
+PRESENCE_REPORT_SQL = _selection_sql() + S.report()
+
+PRESENCE_REPORT_AS_WRITTEN_SQL = _selection_sql(as_written=True) + S.report()
+
+REPORT_LINES_SQL = PRESENCE_REPORT_SQL
+
+KEYED_REPORT_SQL = (_selection_sql()
+                    + f"SELECT category AS key, {_ITEMS} AS value FROM ranked GROUP BY category "
+                      f"UNION ALL SELECT NULL, {_DICTIONARY} FROM ranked")
+
+OCCURRENCE_REPORT_SQL = (
+    S.with_(S.stopwords(corpora.REVIEW_STOPWORDS), S.REVIEW_DOCUMENTS, S.TOKENS, S.expected(),
+            S.OCCURRENCE_SCORED, S.ranked("occ", "score"))
+    + S.report(score="score"))
+
+CATEGORY_LINES_SQL = (_selection_sql()
+                      + f"SELECT category, category || ' ' || {_ITEMS} AS line FROM ranked "
+                        "GROUP BY category")
+
+DICTIONARY_LINE_SQL = _selection_sql() + f"SELECT {_DICTIONARY} AS line FROM ranked"
+
+SORTED_CATEGORIES_SQL = (_selection_sql()
+                         + "SELECT row_number() OVER (ORDER BY category)::INTEGER AS line_no, "
+                           "category FROM (SELECT DISTINCT category FROM ranked) c")
+
+MERGED_DICTIONARY_SQL = (_selection_sql()
+                         + "SELECT row_number() OVER (ORDER BY term)::INTEGER AS position, term "
+                           "FROM ranked")
+
+MERGED_DICTIONARY_DISTINCT_SQL = (_selection_sql()
+                                  + "SELECT row_number() OVER (ORDER BY term)::INTEGER AS position, "
+                                    "term FROM (SELECT DISTINCT term FROM ranked) t")

@@ -15,6 +15,7 @@ from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.operators.versions import latest_versions
 from termsift.plans import corpora
+from termsift.plans import sql_text as S
 from termsift.plans.presence import presence_counts, presence_scores, presence_top_terms
 from termsift.profiles import AS_WRITTEN, DEFAULT_K, TEXTBOOK
 from termsift.session import spread
@@ -219,3 +220,121 @@ def top_terms_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spread(D.corpus(latest, "review_text", "category"))
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
     return presence_top_terms(docs, stop)
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+
+def _review_sql(*ctes: str) -> str:
+    return S.with_(S.stopwords(corpora.REVIEW_STOPWORDS), S.REVIEW_DOCUMENTS, *ctes)
+
+
+TOP_TERMS_SQL = S.presence_top(S.REVIEW_DOCUMENTS, corpora.REVIEW_STOPWORDS)
+
+TOP_TERMS_AS_WRITTEN_SQL = S.presence_top(S.REVIEW_DOCUMENTS, corpora.REVIEW_STOPWORDS,
+                                          as_written=True)
+
+CHI2_SCORES_SQL = (_review_sql(S.PRESENCE_POSTINGS, S.cells(), S.SCORED)
+                   + "SELECT category, term, chi2 FROM scored")
+
+CHI2_SCORES_AS_WRITTEN_SQL = (_review_sql(S.AS_WRITTEN_POSTINGS, S.cells(1), S.SCORED)
+                              + "SELECT category, term, chi2 FROM scored")
+
+CONTINGENCY_TABLE_SQL = (_review_sql(S.PRESENCE_POSTINGS, S.cells())
+                         + "SELECT category, term, a, b, c, d, n FROM cells")
+
+SINGLE_PASS_COUNTS_SQL = (_review_sql(S.PRESENCE_POSTINGS, S.POSTING_COUNTS)
+                          + "SELECT category, term, a AS n FROM a "
+                            "UNION ALL SELECT category, NULL, n_c FROM nc")
+
+TERM_CATEGORY_COUNTS_SQL = (_review_sql(S.PRESENCE_POSTINGS, S.POSTING_COUNTS)
+                            + "SELECT category, term, a FROM a")
+
+CATEGORY_COUNTS_SQL = (S.with_(S.REVIEW_DOCUMENTS)
+                       + "SELECT category, count(*)::BIGINT AS n_c FROM docs GROUP BY category")
+
+CORPUS_SIZE_SQL = S.with_(S.REVIEW_DOCUMENTS) + "SELECT count(*)::BIGINT AS n FROM docs"
+
+TERM_COUNTS_SQL = (_review_sql(S.PRESENCE_POSTINGS)
+                   + "SELECT term, count(*)::BIGINT AS n_t FROM postings GROUP BY term")
+
+TERM_POSTINGS_SQL = _review_sql(S.PRESENCE_POSTINGS) + "SELECT category, term FROM postings"
+
+NONEMPTY_CATEGORIES_SQL = (_review_sql(S.PRESENCE_POSTINGS)
+                           + "SELECT DISTINCT category FROM postings")
+
+EMPTY_DOCUMENTS_BY_CATEGORY_SQL = (
+    _review_sql(S.PRESENCE_POSTINGS, "per_doc AS (SELECT DISTINCT doc FROM postings)")
+    + "SELECT category, count(*)::BIGINT AS documents, "
+      "count(*) FILTER (WHERE per_doc.doc IS NULL)::BIGINT AS empty_documents "
+      "FROM docs LEFT JOIN per_doc USING (doc) GROUP BY category")
+
+CATEGORY_VOCABULARY_SIZES_SQL = (
+    _review_sql(S.PRESENCE_POSTINGS)
+    + "SELECT d.category, d.documents, coalesce(v.distinct_terms, 0)::BIGINT AS distinct_terms "
+      "FROM (SELECT category, count(*)::BIGINT AS documents FROM docs GROUP BY ALL) d "
+      "LEFT JOIN (SELECT category, count(DISTINCT term) AS distinct_terms FROM postings "
+      "GROUP BY ALL) v USING (category)")
+
+NEGATIVELY_ASSOCIATED_SELECTIONS_SQL = (
+    _review_sql(S.PRESENCE_POSTINGS, S.cells(),
+                f"scored AS (SELECT category, term, {S.chi2_expression()} AS chi2, a, b, c, d "
+                "FROM cells)",
+                S.ranked(extra=", a, b, c, d"))
+    + "SELECT category, term, chi2, rank, a, b, c, d FROM ranked "
+      "WHERE a::HUGEINT * d < b::HUGEINT * c")
+
+CUTOFF_TIES_SQL = (
+    _review_sql(S.PRESENCE_POSTINGS, S.cells(), S.SCORED, S.ranked(k=76),
+                "cut AS (SELECT category, max(chi2) FILTER (WHERE rank = 75) AS s75, "
+                "max(chi2) FILTER (WHERE rank = 76) AS s76 FROM ranked GROUP BY category)",
+                "tied AS (SELECT s.category, cut.s75 AS score, count(*)::BIGINT AS tied_terms "
+                "FROM scored s JOIN cut ON s.category = cut.category AND s.chi2 = cut.s75 "
+                "WHERE cut.s75 = cut.s76 GROUP BY ALL)")
+    + "SELECT tied.category, tied.score, tied.tied_terms, "
+      "(SELECT count(*) FROM ranked r WHERE r.category = tied.category AND r.rank <= 75 "
+      "AND r.chi2 = tied.score)::BIGINT AS kept_terms FROM tied")
+
+PROFILE_SELECTION_CHANGES_SQL = (
+    f"WITH tb AS ({TOP_TERMS_SQL}), aw AS ({TOP_TERMS_AS_WRITTEN_SQL})\n"
+    "SELECT coalesce(tb.category, aw.category) AS category, coalesce(tb.term, aw.term) AS term, "
+    "CASE WHEN aw.term IS NULL THEN 'textbook' ELSE 'as_written' END AS selected_in, "
+    "coalesce(tb.rank, aw.rank) AS rank "
+    "FROM tb FULL JOIN aw ON tb.category = aw.category AND tb.term = aw.term "
+    "WHERE tb.term IS NULL OR aw.term IS NULL")
+
+SELECTED_TERMS_WITH_LINE_BREAKS_SQL = (
+    f"SELECT category, term, rank FROM ({TOP_TERMS_AS_WRITTEN_SQL}) s "
+    "WHERE regexp_matches(term, '[\\r\\n]')")
+
+DICTIONARY_COVERAGE_BY_K_SQL = (
+    _review_sql(S.PRESENCE_POSTINGS, S.cells(), S.SCORED, S.ranked(),
+                "entry AS (SELECT term, min(rank) AS k FROM ranked GROUP BY term)",
+                "doc_first AS (SELECT p.doc, min(e.k) AS k FROM postings p JOIN entry e "
+                "USING (term) GROUP BY p.doc)",
+                "ks AS (SELECT range::INTEGER AS k FROM range(1, 76))")
+    + "SELECT ks.k, (SELECT count(*) FROM entry WHERE entry.k <= ks.k)::BIGINT AS dictionary_terms, "
+      "(SELECT count(*) FROM doc_first WHERE doc_first.k <= ks.k)::BIGINT AS covered_documents, "
+      "(SELECT count(*) FROM doc_first WHERE doc_first.k <= ks.k)::DOUBLE "
+      "/ (SELECT count(*) FROM docs)::DOUBLE AS coverage FROM ks")
+
+TOP_TERMS_BY_RATING_SQL = S.presence_top(S.documents(
+    "SELECT review_text AS text, CAST(rating AS VARCHAR) AS category FROM reviews "
+    "WHERE review_text IS NOT NULL AND rating IS NOT NULL"), corpora.REVIEW_STOPWORDS)
+
+TOP_TERMS_BY_YEAR_SQL = S.presence_top(S.documents(
+    "SELECT review_text AS text, lpad(CAST(year(review_time) AS VARCHAR), 4, '0') AS category "
+    "FROM reviews WHERE review_text IS NOT NULL"), corpora.REVIEW_STOPWORDS)
+
+TOP_TERMS_BY_PRODUCT_SQL = S.presence_top(S.documents(
+    "SELECT review_text AS text, asin AS category FROM reviews WHERE review_text IS NOT NULL"),
+    corpora.REVIEW_STOPWORDS)
+
+TOP_TERMS_BY_PRODUCT_CATEGORY_SQL = S.presence_top(S.documents(
+    "SELECT r.review_text AS text, p.main_category AS category FROM reviews r "
+    "JOIN products p USING (asin) WHERE r.review_text IS NOT NULL "
+    "AND p.main_category IS NOT NULL"), corpora.REVIEW_STOPWORDS)
+
+TOP_TERMS_LATEST_VERSIONS_SQL = S.presence_top(S.documents(
+    "SELECT review_text AS text, category FROM (SELECT * FROM reviews QUALIFY row_number() "
+    "OVER (PARTITION BY review_id ORDER BY arrived_at DESC) = 1) l "
+    "WHERE review_text IS NOT NULL AND category IS NOT NULL"), corpora.REVIEW_STOPWORDS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from termsift.plans import sql_text as S
 from termsift.sources.tables import read_table
 
 _SPACES = re.compile(r"\s+")
@@ -68,3 +69,19 @@ def review_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = ", ".join(f"'{c}', {c}" for c in checks)
     return wide.selectExpr(f"stack({len(checks)}, {pairs}) as (check, failing)").select(
         "check", F.col("failing").cast("long"))
+
+
+# DuckDB statement of what review_quality_checks returns, over the same table.
+
+REVIEW_QUALITY_CHECKS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM reviews),\n"
+    "c AS (SELECT count(*) FILTER (WHERE review_text IS NULL) AS null_review_text,\n"
+    "  count(*) FILTER (WHERE category IS NULL) AS null_category,\n"
+    f"  count(*) FILTER (WHERE regexp_matches(review_text, '^{S.WHITE_SPACE}*$')) "
+    "AS blank_review_text,\n"
+    "  count(*) - (SELECT count(*) FROM d) AS repeated_row,\n"
+    "  (SELECT count(*) FROM d WHERE arrived_at < (SELECT max(r.arrived_at) FROM reviews r "
+    "WHERE r.review_id = d.review_id)) AS superseded_version FROM reviews)\n"
+    "SELECT name AS \"check\", CAST(value AS BIGINT) AS failing FROM c UNPIVOT "
+    "(value FOR name IN (null_review_text, null_category, blank_review_text, repeated_row, "
+    "superseded_version))")
