@@ -9,6 +9,8 @@ as a scalar subquery evaluated once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,23 +19,36 @@ from termsift.operators import counts as C
 from termsift.profiles import TEXTBOOK, Profile
 
 
-def contingency_table(counts: DataFrame, profile: Profile = TEXTBOOK) -> DataFrame:
-    """``(category, term, a, b, c, d, n)`` from single-pass counts.
+def cells(pairs: DataFrame, totals: DataFrame, profile: Profile = TEXTBOOK,
+          by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, category, term, a, b, c, d, n)`` from pair counts and category totals.
 
-    ``b = n_t - a``, ``c = n_c - a`` and ``d = n - a - b - c`` (``textbook``) or
-    ``n - a + b + c`` (``as_written``).
+    ``pairs`` holds ``(*by, category, term, a)`` and ``totals`` holds
+    ``(*by, category, n_c)``; ``by`` names optional outer groups (a month, say),
+    each scored as a corpus of its own.  ``b = n_t - a``, ``c = n_c - a`` and
+    ``d = n - a - b - c`` (``textbook``) or ``n - a + b + c`` (``as_written``).
+    The term total is a window over the term's rows, one per category, and the
+    category total a join Spark broadcasts only when its statistics allow.
     """
-    pairs = C.term_category_counts(counts)
-    totals = C.category_counts(counts)
-    n = totals.agg(F.sum("n_c")).scalar()
-    by_term = Window.partitionBy("term")
-    cells = (pairs.withColumn("n_t", F.sum("a").over(by_term))
-                  .join(totals, "category")
-                  .withColumn("n", n.cast("long")))
+    keys = list(by)
+    with_term = pairs.withColumn("n_t", F.sum("a").over(Window.partitionBy(*keys, "term")))
+    if keys:
+        grand = totals.groupBy(*keys).agg(F.sum("n_c").alias("n"))
+        with_term = with_term.join(totals, [*keys, "category"]).join(grand, keys)
+    else:
+        n = totals.agg(F.sum("n_c")).scalar()
+        with_term = with_term.join(totals, "category").withColumn("n", n.cast("long"))
     b = F.col("n_t") - F.col("a")
     c = F.col("n_c") - F.col("a")
     d = F.col("n") - F.col("a") + F.lit(profile.d_sign) * (b + c)
-    return cells.select("category", "term", "a", b.alias("b"), c.alias("c"), d.alias("d"), "n")
+    return with_term.select(*keys, "category", "term", "a", b.alias("b"), c.alias("c"),
+                            d.alias("d"), F.col("n").cast("long").alias("n"))
+
+
+def contingency_table(counts: DataFrame, profile: Profile = TEXTBOOK) -> DataFrame:
+    """``(category, term, a, b, c, d, n)`` from a single-pass counts table
+    ``(category, term, n)`` whose null-term rows hold category totals."""
+    return cells(C.term_category_counts(counts), C.category_counts(counts), profile)
 
 
 def chi2_scores(cells: DataFrame, keep_cells: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ from termsift.plans import corpora
 from termsift.plans import sql_text as S
 from termsift.plans.presence import presence_top_terms
 from termsift.profiles import DEFAULT_K, DEFAULT_MIN_LENGTH, TEXTBOOK, Profile
+from termsift.session import stored
 
 
 def occurrence_frequencies(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
@@ -25,12 +26,23 @@ def occurrence_frequencies(docs: DataFrame, stopwords=None, profile: Profile = T
     return C.category_term_frequency(rows)
 
 
+def occurrence_expected(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
+                        min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
+    """``(category, term, observed, expected)``.
+
+    The frequencies feed three aggregates (term, category and corpus totals),
+    so they are stored once instead of tokenising the corpus three times.
+    """
+    freq = stored(occurrence_frequencies(docs, stopwords, profile, min_length), "frequencies")
+    return scoring.expected_frequency(freq)
+
+
 def occurrence_ranked(docs: DataFrame, stopwords=None, k: int = DEFAULT_K,
                       profile: Profile = TEXTBOOK,
                       min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
     """``(category, term, score, observed, expected, rank)``: best ``k`` by score."""
-    freq = occurrence_frequencies(docs, stopwords, profile, min_length)
-    scored = scoring.occurrence_scores(scoring.expected_frequency(freq), keep=True)
+    expected = occurrence_expected(docs, stopwords, profile, min_length)
+    scored = scoring.occurrence_scores(expected, keep=True)
     top = selection.top_terms(scored, k, score_col="score")
     return top.select("category", "term", "score", "observed", "expected",
                       F.col("rank").cast("int"))
@@ -69,12 +81,12 @@ def corpus_token_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected occurrences of each pair under independence."""
-    return scoring.expected_frequency(_frequencies(spark, data_dir))
+    return occurrence_expected(*_reviews(spark, data_dir))
 
 
 def occurrence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson cell score of every observed pair."""
-    return scoring.occurrence_scores(scoring.expected_frequency(_frequencies(spark, data_dir)))
+    return scoring.occurrence_scores(occurrence_expected(*_reviews(spark, data_dir)))
 
 
 def occurrence_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

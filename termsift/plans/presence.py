@@ -2,10 +2,11 @@
 
 The plan is one scan, two shuffles and a top-k:
 
-    scan -> tokenise in the row -> explode terms + one marker per document
-      == shuffle by (category, term) ==  counts (partial + final aggregate)
+    scan -> tokenise in the row -> explode terms
+      == shuffle by (category, term) ==  cell A (partial + final aggregate)
       == shuffle by term ==              term totals -> cells -> chi2 -> top-k per task
       == shuffle by category ==          final top-k
+    scan of the label column -> category totals (small; broadcast when it fits)
 """
 
 from __future__ import annotations
@@ -21,16 +22,37 @@ from termsift.profiles import DEFAULT_K, DEFAULT_MIN_LENGTH, TEXTBOOK, Profile
 
 def presence_counts(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
                     min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
-    """Single-pass ``(category, term, n)`` counts; null term = documents of the category."""
+    """Single-pass ``(category, term, n)`` counts; null term = documents of the category.
+
+    One scan and one aggregation give both counts, which is what a costly
+    source (raw JSON) wants when the counts table is stored.
+    """
     profile = Profile.of(profile)
     return C.single_pass_counts(D.postings_with_documents(docs, stopwords, profile, min_length))
 
 
+def presence_pairs(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
+                   min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
+    """``(category, term, a)``: documents of the category holding the term."""
+    rows = D.postings(docs, stopwords, Profile.of(profile), min_length)
+    return rows.groupBy("category", "term").agg(F.count(F.lit(1)).alias("a"))
+
+
+def category_totals(docs: DataFrame) -> DataFrame:
+    """``(category, n_c)``: documents per category, those without terms included.
+
+    Counted from the label column alone, so the text is neither read nor
+    tokenised a second time.
+    """
+    return docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
+
+
 def presence_cells(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
                    min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
     """Contingency cells of every observed pair."""
     profile = Profile.of(profile)
-    return scoring.contingency_table(presence_counts(docs, stopwords, profile, min_length), profile)
+    pairs = presence_pairs(docs, stopwords, profile, min_length)
+    return scoring.cells(pairs, category_totals(docs), profile)
 
 
 def presence_scores(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,

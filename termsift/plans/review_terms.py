@@ -16,7 +16,8 @@ from termsift.operators import scoring, selection
 from termsift.operators.versions import latest_versions
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
-from termsift.plans.presence import presence_counts, presence_scores, presence_top_terms
+from termsift.plans.presence import (presence_cells, presence_counts, presence_scores,
+                                     presence_top_terms)
 from termsift.profiles import AS_WRITTEN, DEFAULT_K, TEXTBOOK
 from termsift.session import spread
 from termsift.sources.tables import read_table
@@ -54,7 +55,7 @@ def chi2_scores_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2x2 cells ``a, b, c, d, n`` of every observed pair."""
     docs, stop = _reviews(spark, data_dir)
-    return scoring.contingency_table(presence_counts(docs, stop))
+    return presence_cells(docs, stop)
 
 
 def single_pass_counts(spark: SparkSession, data_dir: str) -> DataFrame:

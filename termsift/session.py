@@ -32,6 +32,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/termsift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh work folder and read it back.
+
+    For an intermediate table that several branches of a plan consume: Spark
+    would otherwise recompute it once per branch.  Writing it to the shared
+    folder also cuts the lineage, so a lost executor does not send the job back
+    to the raw input.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over the cluster's cores when it yields too few tasks.
 
@@ -82,5 +95,5 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-__all__ = ["work_root", "new_work_dir", "spread", "bounded_rows", "exists", "list_dirs", "touch",
+__all__ = ["work_root", "new_work_dir", "stored", "spread", "bounded_rows", "exists", "list_dirs", "touch",
            ]
