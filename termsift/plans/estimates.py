@@ -7,19 +7,18 @@ fixed-size sketch per group, and only the sketches cross the network.
 
 from __future__ import annotations
 
-import math
-
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.plans import corpora
-from termsift.plans.presence import presence_top_terms
+from termsift.plans.presence import category_totals, presence_top_terms
 
-# Frequent-items sketches bound the error of every estimate by 3.5 / capacity
-# times the number of postings; Spark allows up to this capacity.
-MAX_TRACKED = 1_000_000
+# Buckets of the hashed count sketch behind approx_top_terms: memory is bounded
+# by categories x buckets however large the vocabulary grows.
+SKETCH_BUCKETS = 1 << 18
 
 
 def _reviews(spark: SparkSession, data_dir: str):
@@ -40,68 +39,71 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
         F.approx_count_distinct("term", rsd).cast("long").alias("distinct_terms_estimate"))
 
 
+def _locally_frequent(tolerance: float):
+    """Per task: exact document counts of its terms, keeping only terms held by
+    at least ``tolerance`` of the task's documents, plus one null-term row with
+    the task's document count."""
+    def run(batches):
+        counts = pd.Series(dtype="int64")
+        documents = 0
+        for batch in batches:
+            documents += len(batch)
+            terms = batch["terms"].explode().dropna()
+            if len(terms):
+                counts = counts.add(terms.value_counts(), fill_value=0)
+        kept = counts[counts >= tolerance * documents]
+        yield pd.DataFrame({"term": list(kept.index) + [None],
+                            "n": list(kept.astype("int64")) + [documents]})
+    return run
+
+
 def frequent_terms_approx(spark: SparkSession, data_dir: str, support: float = 0.01,
                           tolerance: float = 0.001) -> DataFrame:
-    """Terms in at least ``support`` of the documents, from a frequent-items sketch.
-
-    Every estimate is within ``tolerance * N`` of the term's document count.  The
-    sketch capacity follows from the number of postings M and documents N so the
-    error bound ``3.5 M / capacity`` is half the tolerance; terms are reported
-    from ``support - tolerance / 2``, so every term at ``support`` is found and
-    none below ``support - tolerance``.  When the bound would need more capacity
-    than Spark allows, the counts are taken exactly instead.
+    """Terms in at least ``support`` of the documents, by lossy counting.
+
+    Every task counts its documents' terms exactly and forwards only those held
+    by at least ``tolerance`` of its own documents, so the shuffle carries the
+    locally frequent terms alone.  A term loses less than ``tolerance * N_i`` in
+    task ``i``, so its estimate is below its true count by less than
+    ``tolerance * N``.  Reporting every estimate of at least
+    ``(support - tolerance) * N`` therefore finds each term at ``support`` and
+    none below ``support - tolerance``.
     """
     docs, stop = _reviews(spark, data_dir)
-    with_terms = D.with_terms(docs, stop)
-    sizes = with_terms.agg(F.count(F.lit(1)).alias("n"),
-                           F.coalesce(F.sum(F.size("terms")), F.lit(0)).alias("m")).first()
-    n_docs, postings = int(sizes["n"]), int(sizes["m"])
-    threshold = (support - tolerance / 2) * n_docs
-    terms = with_terms.select(F.explode("terms").alias("term"))
-    if n_docs == 0:
-        return spark.createDataFrame([], "term string, documents_estimate long")
-    needed = 3.5 * postings / (tolerance / 2 * n_docs)
-    tracked = 1 << max(10, math.ceil(math.log2(max(needed, 1.0))))
-    if tracked > MAX_TRACKED:
-        exact = terms.groupBy("term").agg(F.count(F.lit(1)).alias("documents_estimate"))
-        return exact.where(F.col("documents_estimate") >= threshold)
-    k = min(tracked, math.ceil(postings / max(threshold, 1.0)) + 1)
-    top = terms.agg(F.approx_top_k("term", F.lit(k), F.lit(tracked)).alias("top"))
-    items = top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("documents_estimate"))
-    return items.where(F.col("documents_estimate") >= threshold)
+    terms = D.with_terms(docs, stop).select("terms")
+    local = terms.mapInPandas(_locally_frequent(tolerance), "term string, n long")
+    estimates = local.groupBy("term").agg(F.sum("n").alias("documents_estimate"))
+    n_docs = docs.agg(F.count(F.lit(1))).scalar()
+    threshold = F.lit(support - tolerance) * n_docs
+    return estimates.where(F.col("term").isNotNull()
+                           & (F.col("documents_estimate") >= threshold))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 75,
-                     candidates: int = 2_000) -> DataFrame:
-    """Best ``k`` terms per category, scoring only each category's frequent terms.
-
-    Each category keeps a frequent-items sketch of its postings, which yields up
-    to ``candidates`` terms with estimated cell A.  Term totals are counted only
-    for candidate terms, and category totals exactly.  Memory stays bounded by
-    the sketches however large the vocabulary; rare terms, which cannot carry a
-    large score in a large category, are the ones left out.
+                     buckets: int = SKETCH_BUCKETS) -> DataFrame:
+    """Best ``k`` terms per category scored on a hashed count sketch.
+
+    Terms are hashed into ``buckets`` cells and chi-square is computed for
+    (category, bucket) counts, so the aggregation state is bounded by
+    categories x buckets rather than by the vocabulary.  The best ``k`` buckets
+    of each category are then mapped back to the category's terms that fall in
+    them (a semi join on the small selection), ranked by their bucket's score
+    and then by term.  Colliding terms share a score; that is the estimate's
+    error.
     """
     docs, stop = _reviews(spark, data_dir)
-    postings = D.postings_with_documents(docs, stop)
-    tracked = max(4 * candidates, 1024)
-    sketched = (postings.where(F.col("term").isNotNull()).groupBy("category")
-                .agg(F.approx_top_k("term", F.lit(candidates), F.lit(tracked)).alias("top")))
-    cand = sketched.select("category", F.explode("top").alias("t")).select(
-        "category", F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("a"))
-    cand_terms = cand.select("term").distinct()
-    n_t = (postings.join(cand_terms, "term", "left_semi")
-           .groupBy("term").agg(F.count(F.lit(1)).alias("n_t")))
-    totals = (postings.where(F.col("term").isNull()).groupBy("category")
-              .agg(F.count(F.lit(1)).alias("n_c")))
-    n = totals.agg(F.sum("n_c")).scalar()
-    cells = (cand.join(n_t, "term").join(totals, "category")
-             .select("category", "term", "a", (F.col("n_t") - F.col("a")).alias("b"),
-                     (F.col("n_c") - F.col("a")).alias("c"), n.alias("n")))
-    cells = cells.withColumn("d", F.col("n") - F.col("a") - F.col("b") - F.col("c"))
-    scores = scoring.chi2_scores(cells)
-    return selection.top_terms(scores, k).select("category", "term", "chi2",
-                                                 F.col("rank").cast("int"))
+    bucket = F.pmod(F.xxhash64("term"), F.lit(buckets))
+    postings = D.postings(docs, stop).withColumn("bucket", bucket)
+    sketch = (postings.groupBy("category", F.col("bucket").alias("term"))
+              .agg(F.count(F.lit(1)).alias("a")))
+    scores = scoring.chi2_scores(scoring.cells(sketch, category_totals(docs)))
+    chosen = selection.top_terms(scores, k).select("category", F.col("term").alias("bucket"),
+                                                   "chi2")
+    terms = (postings.join(chosen.select("category", "bucket"), ["category", "bucket"], "left_semi")
+             .select("category", "term", "bucket").distinct()
+             .join(chosen, ["category", "bucket"]))
+    return selection.top_terms(terms, k).select("category", "term", "chi2",
+                                                F.col("rank").cast("int"))
 
 
 def sampled_top_terms(spark: SparkSession, data_dir: str, fraction: float = 0.25,
