@@ -101,11 +101,12 @@ def postings(docs: DataFrame, stopwords: Stopwords = None, profile: Profile = TE
 
 def postings_with_documents(docs: DataFrame, stopwords: Stopwords = None,
                             profile: Profile = TEXTBOOK,
-                            min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
+                            min_length: int = DEFAULT_MIN_LENGTH,
+                            keep: Sequence[str] = ()) -> DataFrame:
     """Postings plus one marker row per document whose term is null.
 
     Counting this table by ``(category, term)`` yields cell A for every pair and,
     under the null term, the category's document count - including documents
     with no term at all - from one scan of the corpus.
     """
-    return _exploded(docs, stopwords, profile, min_length, False, (), marker=True)
+    return _exploded(docs, stopwords, profile, min_length, False, keep, marker=True)

@@ -9,20 +9,25 @@ category holding a third of the corpus still moves only ``k`` rows per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.profiles import DEFAULT_K
 
 
-def _order(score_col: str):
-    return Window.partitionBy("category").orderBy(F.col(score_col).desc(), F.col("term").asc())
+def _order(score_col: str, by: Sequence[str] = ()):
+    return (Window.partitionBy(*by, "category")
+            .orderBy(F.col(score_col).desc(), F.col("term").asc()))
 
 
-def top_terms(scores: DataFrame, k: int = DEFAULT_K, score_col: str = "chi2") -> DataFrame:
-    """Rows of ``scores`` ranked 1..k within their category; null scores unranked."""
+def top_terms(scores: DataFrame, k: int = DEFAULT_K, score_col: str = "chi2",
+              by: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``scores`` ranked 1..k within their category (and ``by`` groups);
+    null scores unranked."""
     ranked = (scores.where(F.col(score_col).isNotNull())
-                    .withColumn("rank", F.row_number().over(_order(score_col))))
+                    .withColumn("rank", F.row_number().over(_order(score_col, by))))
     return ranked.where(F.col("rank") <= k)
 
 

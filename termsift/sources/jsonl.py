@@ -111,7 +111,7 @@ def strict_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return records(checked).select("review_text", "category")
 
 
-def ingest(classified: DataFrame, out: str) -> None:
+def ingest(classified: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Write accepted records to ``out/accepted`` and rejected lines to
     ``out/quarantined`` in one pass over the input."""
     good = records(classified)
@@ -124,7 +124,7 @@ def ingest(classified: DataFrame, out: str) -> None:
                                     *[F.lit(None).cast(f.dataType).alias(f.name)
                                       for f in RECORD.fields[1:]],
                                     "file_name", "line_no", "reason")))
-    both.write.mode("errorifexists").partitionBy("status").parquet(out)
+    both.write.mode(mode).partitionBy("status").parquet(out)
 
 
 def read_accepted(spark, out: str) -> DataFrame:

@@ -34,8 +34,9 @@ class SnapshotTable:
                 found.append(version)
         return sorted(found)
 
-    def latest(self) -> int | None:
-        versions = self._versions(committed=True)
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest older than ``before``."""
+        versions = [v for v in self._versions(committed=True) if before is None or v < before]
         return versions[-1] if versions else None
 
     def next_version(self) -> int:
@@ -51,11 +52,22 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(f"{self._dir(version)}/{part}")
 
+    def write_part(self, version: int, name: str, df: DataFrame) -> DataFrame:
+        """Write one part of an uncommitted snapshot and return it as stored."""
+        path = f"{self._dir(version)}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def mark(self, version: int) -> None:
+        session.touch(self.spark, f"{self._dir(version)}/{MARKER}")
+
     def commit(self, parts: dict[str, DataFrame], version: int | None = None) -> int:
-        """Write every part of a new snapshot, then mark it committed."""
+        """Write every part of a new snapshot, then mark it committed.
+
+        Writing a version again (a replayed micro-batch) overwrites it.
+        """
         version = self.next_version() if version is None else version
-        base = self._dir(version)
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        session.touch(self.spark, f"{base}/{MARKER}")
+            self.write_part(version, name, df)
+        self.mark(version)
         return version
