@@ -15,7 +15,7 @@ from termsift.profiles import DEFAULT_MIN_LENGTH, TEXTBOOK, Profile
 
 # The punctuation that separates tokens, besides space, tab and every Unicode
 # decimal digit.  These must stay exactly as listed for results to agree with
-# the original job.  Everything else, such as < > \ ^ ` | curly quotes or the
+# the legacy job.  Everything else, such as < > \ ^ ` | curly quotes or the
 # no-break space, is part of a token.
 DELIMITER_PUNCTUATION = "!\"#$%&'()*+,-./:;=?@[]_{}~§€"
 

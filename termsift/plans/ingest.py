@@ -37,7 +37,7 @@ def quarantined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_jsonl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(review_text, category)`` as the original job reads them: any bad line
+    """``(review_text, category)`` as the legacy job reads them: any bad line
     fails the whole read."""
     return jsonl.strict_records(_lines(spark, data_dir))
 

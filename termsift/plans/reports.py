@@ -54,7 +54,7 @@ def presence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
 
 
 def presence_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job under the original code's semantics."""
+    """The main job under the legacy job's semantics."""
     return presence_report(spark, data_dir, profile="as_written")
 
 

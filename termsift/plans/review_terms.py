@@ -35,7 +35,7 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best 75 terms per category under the original code's semantics."""
+    """Best 75 terms per category under the legacy job's semantics."""
     docs, stop = _reviews(spark, data_dir)
     return presence_top_terms(docs, stop, profile=AS_WRITTEN)
 
@@ -47,7 +47,7 @@ def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chi2_scores_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chi-square of every observed pair as the original code computes it."""
+    """Chi-square of every observed pair as the legacy job computes it."""
     docs, stop = _reviews(spark, data_dir)
     return presence_scores(docs, stop, profile=AS_WRITTEN)
 
@@ -215,6 +215,15 @@ def top_terms_by_product_category(spark: SparkSession, data_dir: str) -> DataFra
     return presence_top_terms(docs, stop)
 
 
+def top_terms_by_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best 75 terms of the review titles per category: what the short titles
+    distinguish, next to what the review bodies do."""
+    reviews = read_table(spark, data_dir, "reviews")
+    docs = spread(D.corpus(reviews, "summary", "category"))
+    stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
+    return presence_top_terms(docs, stop)
+
+
 def top_terms_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best 75 terms per category over the latest version of each review."""
     latest = latest_versions(read_table(spark, data_dir, "reviews"))
@@ -339,3 +348,7 @@ TOP_TERMS_LATEST_VERSIONS_SQL = S.presence_top(S.documents(
     "SELECT review_text AS text, category FROM (SELECT * FROM reviews QUALIFY row_number() "
     "OVER (PARTITION BY review_id ORDER BY arrived_at DESC) = 1) l "
     "WHERE review_text IS NOT NULL AND category IS NOT NULL"), corpora.REVIEW_STOPWORDS)
+
+TOP_TERMS_BY_SUMMARY_SQL = S.presence_top(S.documents(
+    "SELECT summary AS text, category FROM reviews "
+    "WHERE summary IS NOT NULL AND category IS NOT NULL"), corpora.REVIEW_STOPWORDS)

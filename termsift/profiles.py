@@ -4,7 +4,7 @@
 tokens are split at line breaks too, case is folded before deduplication and
 stopword removal, and cell D is ``N - A - B - C``.
 
-``as_written`` reproduces what the original batch job really computes:
+``as_written`` reproduces what the legacy batch job really computes:
 deduplication and stopword removal happen on the raw pieces before case folding
 (so ``Good good`` yields two postings of ``good``), line breaks are not
 delimiters, and cell D is ``N - A + B + C``.
