@@ -16,7 +16,7 @@ from termsift.plans import sql_text as S
 from termsift.plans.occurrence import occurrence_ranked
 from termsift.plans.presence import presence_top_terms
 from termsift.profiles import DEFAULT_K, Profile
-from termsift.session import new_work_dir
+from termsift.session import new_work_dir, stored
 from termsift.sources import sinks
 from termsift.sources.tables import read_table
 
@@ -28,6 +28,16 @@ def _selection(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     return docs, presence_top_terms(docs, stop, k, Profile.of(profile))
 
 
+def _stored_selection(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
+                      profile: str = "textbook",
+                      stopword_list: str = corpora.REVIEW_STOPWORDS):
+    """The selection written once to the work folder: a report reads it twice
+    (category lines and dictionary line), and it holds at most ``k`` rows per
+    category."""
+    docs, top = _selection(spark, data_dir, k, profile, stopword_list)
+    return docs, stored(top, "selection")
+
+
 def _persisted(spark: SparkSession, report: DataFrame, out: str) -> DataFrame:
     report.write.mode("errorifexists").parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
@@ -46,7 +56,7 @@ def presence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     reviews = read_table(spark, data_dir, "reviews")
     (reviews.where(F.col("review_text").isNull() | F.col("category").isNull())
             .write.mode("errorifexists").parquet(f"{out}/set_aside"))
-    docs, top = _selection(spark, data_dir, k, profile, stopword_list)
+    docs, top = _stored_selection(spark, data_dir, k, profile, stopword_list)
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     table = _persisted(spark, R.report_lines(top, documents=n_docs), out)
     sinks.write_report_text(table, f"{out}/report")
@@ -62,7 +72,7 @@ def keyed_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Three-step variant: ``(key, value)`` per category plus the unkeyed dictionary,
     also written as tab-separated lines."""
     out = out or new_work_dir(spark, "keyed_report")
-    _, top = _selection(spark, data_dir)
+    _, top = _stored_selection(spark, data_dir)
     table = _persisted(spark, R.keyed_report(top), out)
     sinks.write_report_tsv(table, f"{out}/report")
     return table
@@ -75,7 +85,7 @@ def occurrence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     out = out or new_work_dir(spark, "occurrence_report")
     docs = corpora.reviews_corpus(spark, data_dir)
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
-    top = occurrence_ranked(docs, stop, k)
+    top = stored(occurrence_ranked(docs, stop, k), "selection")
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     table = _persisted(spark, R.report_lines(top, "score", documents=n_docs), out)
     sinks.write_report_json(table, f"{out}/report")
@@ -84,7 +94,7 @@ def occurrence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category lines in code-point order, then the dictionary line."""
-    docs, top = _selection(spark, data_dir)
+    docs, top = _stored_selection(spark, data_dir)
     return R.report_lines(top, documents=docs.agg(F.count(F.lit(1))).scalar())
 
 

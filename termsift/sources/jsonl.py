@@ -112,18 +112,37 @@ def strict_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def ingest(classified: DataFrame, out: str, mode: str = "errorifexists") -> None:
-    """Write accepted records to ``out/accepted`` and rejected lines to
-    ``out/quarantined`` in one pass over the input."""
-    good = records(classified)
-    bad = quarantine(classified)
-    both = (good.select(F.lit("accepted").alias("status"), *[F.col(f.name) for f in RECORD.fields],
-                        F.lit(None).cast("string").alias("file_name"),
-                        F.lit(None).cast("long").alias("line_no"),
-                        F.lit(None).cast("string").alias("reason"))
-            .unionByName(bad.select(F.lit("quarantined").alias("status"), "line_id",
-                                    *[F.lit(None).cast(f.dataType).alias(f.name)
-                                      for f in RECORD.fields[1:]],
-                                    "file_name", "line_no", "reason")))
+    """Write accepted records to ``out/status=accepted`` and rejected lines to
+    ``out/status=quarantined`` in one pass over the input.
+
+    Each line becomes an array of output rows - one per object when accepted,
+    one quarantine row otherwise - which is exploded, so the lines are read and
+    parsed once.
+    """
+    x_fields = {out_name: (key, kind) for out_name, key, kind in RECORD_FIELDS}
+
+    def record(x, i):
+        def get(name):
+            key, kind = x_fields[name]
+            return F.try_variant_get(x, f"$.{key}", kind)
+        return F.struct(
+            F.lit("accepted").alias("status"), F.col("line_id").alias("line_id"),
+            i.cast("int").alias("item"), get("review_text").alias("review_text"),
+            get("category").alias("category"), get("asin").alias("asin"),
+            get("reviewer_id").alias("reviewer_id"), get("rating").alias("rating"),
+            F.timestamp_seconds(get("unix_review_time")).alias("review_time"),
+            F.lit(None).cast("string").alias("file_name"),
+            F.lit(None).cast("long").alias("line_no"),
+            F.lit(None).cast("string").alias("reason"))
+
+    rejected = F.struct(
+        F.lit("quarantined").alias("status"), F.col("line_id").alias("line_id"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RECORD.fields[1:]],
+        F.col("file_name").alias("file_name"), F.col("line_no").alias("line_no"),
+        F.col("reason").alias("reason"))
+    rows = F.when(F.col("reason").isNull(), F.transform("items", record)).otherwise(
+        F.array(rejected))
+    both = classified.select(F.explode(rows).alias("r")).select("r.*")
     both.write.mode(mode).partitionBy("status").parquet(out)
 
 
