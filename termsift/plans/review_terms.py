@@ -226,7 +226,10 @@ def top_terms_by_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best 75 terms per category over the latest version of each review."""
-    latest = latest_versions(read_table(spark, data_dir, "reviews"))
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "arrived_at",
+                                                           "review_text", "category")
+    # Only the columns the selection needs cross the shuffle by review_id.
+    latest = latest_versions(reviews)
     docs = spread(D.corpus(latest, "review_text", "category"))
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
     return presence_top_terms(docs, stop)
