@@ -53,6 +53,20 @@ def _text_like(v: Column) -> Column:
                                        "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")))
 
 
+def read_lines(spark, paths: str | list[str]) -> DataFrame:
+    """Raw JSON-lines files as ``(line_id, file_name, line_no, line)``.
+
+    ``line_id`` is unique within the read; ``line_no`` is left null because a
+    split file is read by several tasks without line numbers.  Only the final
+    line feed is removed, so a trailing carriage return stays in the line.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    return raw.select(F.monotonically_increasing_id().alias("line_id"),
+                      F.input_file_name().alias("file_name"),
+                      F.lit(None).cast("long").alias("line_no"),
+                      F.col("value").alias("line"))
+
+
 def cleaned_line(line: Column) -> Column:
     return F.regexp_replace(line, r"^[ \t\r]+|[ \t\r]+$", "")
 
