@@ -46,28 +46,32 @@ def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows failing each of five data checks on the reviews table."""
+    """Rows failing each of five data checks on the reviews table.
+
+    One aggregation over all columns gives every distinct row with its number
+    of copies (nulls compare equal); its partial step combines copies inside
+    each task, so a heavily repeated row costs one shuffled row per task.  A
+    window by ``review_id`` over the distinct rows finds superseded versions.
+    """
     reviews = read_table(spark, data_dir, "reviews")
-    text = F.col("review_text")
-    flags = reviews.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(text.isNull(), 1)).alias("null_review_text"),
-        F.count(F.when(F.col("category").isNull(), 1)).alias("null_category"),
-        F.count(F.when(text.rlike(r"(?U)^\s*$"), 1)).alias("blank_review_text"))
-    distinct_rows = reviews.distinct()
+    rows = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_copies"))
     latest = F.max("arrived_at").over(Window.partitionBy("review_id"))
-    superseded = (distinct_rows.withColumn("_latest", latest)
-                  .where(F.col("arrived_at") < F.col("_latest"))
-                  .agg(F.count(F.lit(1))).scalar())
-    n_distinct = distinct_rows.agg(F.count(F.lit(1))).scalar()
-    wide = flags.select(
-        "null_review_text", "null_category", "blank_review_text",
-        (F.col("rows") - n_distinct).alias("repeated_row"),
-        superseded.alias("superseded_version"))
+    copies = F.col("_copies")
+    text = F.col("review_text")
+
+    def failing(condition):
+        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0)).cast("long")
+
+    summary = rows.withColumn("_latest", latest).agg(
+        failing(text.isNull()).alias("null_review_text"),
+        failing(F.col("category").isNull()).alias("null_category"),
+        failing(text.rlike(r"(?U)^\s*$")).alias("blank_review_text"),
+        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("repeated_row"),
+        F.count(F.when(F.col("arrived_at") < F.col("_latest"), 1)).alias("superseded_version"))
     checks = ["null_review_text", "null_category", "blank_review_text", "repeated_row",
               "superseded_version"]
     pairs = ", ".join(f"'{c}', {c}" for c in checks)
-    return wide.selectExpr(f"stack({len(checks)}, {pairs}) as (check, failing)").select(
+    return summary.selectExpr(f"stack({len(checks)}, {pairs}) as (check, failing)").select(
         "check", F.col("failing").cast("long"))
 
 
