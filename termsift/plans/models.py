@@ -34,11 +34,17 @@ TIE_TOLERANCE = 1e-9
 
 
 def _split_reviews(spark: SparkSession, data_dir: str):
-    """Training and test documents ``(review_id, arrived_at, text, category)``."""
+    """Training and test documents ``(doc, review_id, text, category)``.
+
+    ``doc`` numbers the documents straight after the scan, before any shuffle:
+    a scan split re-reads the same rows in the same order, so the number is
+    stable across the branches of a plan and across task retries.
+    """
     reviews = read_table(spark, data_dir, "reviews")
-    docs = spread(reviews.select("review_id", "arrived_at", F.col("review_text").alias("text"),
-                                 "category")
-                  .where(F.col("text").isNotNull() & F.col("category").isNotNull()))
+    docs = (reviews.select("review_id", F.col("review_text").alias("text"), "category")
+            .where(F.col("text").isNotNull() & F.col("category").isNotNull())
+            .withColumn("doc", F.monotonically_increasing_id()))
+    docs = spread(docs)
     even = F.pmod(F.col("review_id"), F.lit(2)) == 0
     return docs.where(even), docs.where(~even)
 
@@ -53,8 +59,7 @@ def _literal_rows(rows: list, columns: list[str]) -> Column:
     return F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in columns]) for r in rows])
 
 
-def naive_bayes(train: DataFrame, test: DataFrame, stop,
-                key: tuple[str, ...] = ("review_id", "arrived_at")) -> DataFrame:
+def naive_bayes(train: DataFrame, test: DataFrame, stop, id_col: str = "doc") -> DataFrame:
     """``(category, test_documents, correct)`` of a multinomial naive Bayes model.
 
     For class c: prior ``ln(N_c / N)`` and ``P(t|c) = (occ(t, c) + 1) / (S_c + |V|)``
@@ -65,8 +70,7 @@ def naive_bayes(train: DataFrame, test: DataFrame, stop,
     ``ln(occ(t, c) + 1)`` over the tokens c has seen.  Scores within 1e-9
     (relative) of the best tie, and ties go to the smallest category.
 
-    Test rows equal in ``key`` must be copies of one document: each distinct
-    document is scored once and counted once per copy.
+    ``id_col`` must tell the test documents apart.
     """
     vocab = stored(_vocabulary(train, stop), "vocabulary")
     v_size = vocab.agg(F.count(F.lit(1))).scalar()
@@ -89,11 +93,7 @@ def naive_bayes(train: DataFrame, test: DataFrame, stop,
                          F.ln(F.col("occ") + 1.0).alias("w"))
     by_term = weights.groupBy("term").agg(
         F.collect_list(F.struct("cls", "w")).alias("entries"))
-    keys = list(key)
-    numbered = (test.groupBy(*keys)
-                .agg(F.first("text").alias("text"), F.first("category").alias("category"),
-                     F.count(F.lit(1)).alias("copies"))
-                .withColumn("doc", F.struct(*keys)))
+    numbered = test.withColumnRenamed(id_col, "doc") if id_col != "doc" else test
     tokens = (D.postings(numbered, stop, repeats=True, keep=["doc"])
               .join(vocab, "term", "left_semi"))
     # Each vocabulary token adds 1 to L (the null class) and w to every class
@@ -110,7 +110,7 @@ def naive_bayes(train: DataFrame, test: DataFrame, stop,
         F.coalesce(F.max(F.when(F.col("cls").isNull(), F.col("w"))), F.lit(0.0)).alias("tokens"),
         F.map_from_entries(F.collect_list(F.when(F.col("cls").isNotNull(),
                                                  F.struct("cls", "w")))).alias("seen"))
-    scored = numbered.select("doc", "category", "copies").join(per_doc, "doc", "left")
+    scored = numbered.select("doc", "category").join(per_doc, "doc", "left")
     tokens_l = F.coalesce(F.col("tokens"), F.lit(0.0))
     seen = F.col("seen")
 
@@ -124,11 +124,10 @@ def naive_bayes(train: DataFrame, test: DataFrame, stop,
     best = F.array_max(F.transform(scores, lambda x: x["s"]))
     tied = F.filter(scores, lambda x: F.abs(x["s"] - best) <= F.lit(TIE_TOLERANCE) * F.abs(best))
     assigned = F.array_min(F.transform(tied, lambda x: x["cls"]))
-    return (scored.select("category", "copies", assigned.alias("assigned"))
+    return (scored.select("category", assigned.alias("assigned"))
             .groupBy("category")
-            .agg(F.sum("copies").alias("test_documents"),
-                 F.coalesce(F.sum(F.when(F.col("assigned") == F.col("category"), F.col("copies"))),
-                            F.lit(0)).alias("correct")))
+            .agg(F.count(F.lit(1)).alias("test_documents"),
+                 F.count(F.when(F.col("assigned") == F.col("category"), 1)).alias("correct")))
 
 
 def naive_bayes_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from termsift.functions.text import strip_edges
 
 # A list up to this many words is shipped to every task as a hash set; a longer
 # one is applied as an anti join instead.
-LITERAL_LIMIT = 100_000
+LITERAL_LIMIT = 10_000
 
 
 def stopword_set(lines: DataFrame, line_col: str = "line",
