@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
-from termsift.operators import documents as D
 from termsift.operators import report as R
 from termsift.plans import corpora, reports
 from termsift.plans import sql_text as S
