@@ -50,24 +50,30 @@ def review_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One aggregation over all columns gives every distinct row with its number
     of copies (nulls compare equal); its partial step combines copies inside
-    each task, so a heavily repeated row costs one shuffled row per task.  A
-    window by ``review_id`` over the distinct rows finds superseded versions.
+    each task, so a heavily repeated row costs one shuffled row per task.
+    Superseded versions come from two more aggregations - distinct rows per
+    (review_id, arrived_at), then per review_id the total and the count at the
+    latest arrival - so a review with very many versions is combined in every
+    task instead of being sorted in one.
     """
     reviews = read_table(spark, data_dir, "reviews")
     rows = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = F.max("arrived_at").over(Window.partitionBy("review_id"))
     copies = F.col("_copies")
     text = F.col("review_text")
 
     def failing(condition):
         return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0)).cast("long")
 
-    summary = rows.withColumn("_latest", latest).agg(
+    flags = rows.agg(
         failing(text.isNull()).alias("null_review_text"),
         failing(F.col("category").isNull()).alias("null_category"),
         failing(text.rlike(r"(?U)^\s*$")).alias("blank_review_text"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("repeated_row"),
-        F.count(F.when(F.col("arrived_at") < F.col("_latest"), 1)).alias("superseded_version"))
+        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("repeated_row"))
+    versions = rows.groupBy("review_id", "arrived_at").agg(F.count(F.lit(1)).alias("_rows"))
+    per_review = versions.groupBy("review_id").agg(
+        (F.sum("_rows") - F.max_by("_rows", "arrived_at")).alias("_superseded"))
+    superseded = per_review.agg(F.coalesce(F.sum("_superseded"), F.lit(0))).scalar()
+    summary = flags.select("*", superseded.cast("long").alias("superseded_version"))
     checks = ["null_review_text", "null_category", "blank_review_text", "repeated_row",
               "superseded_version"]
     pairs = ", ".join(f"'{c}', {c}" for c in checks)
