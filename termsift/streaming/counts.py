@@ -50,13 +50,19 @@ def keep_term_category_counts(docs: DataFrame, stopwords, out: str,
     counts = D.postings(docs, stopwords).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("a"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        updates = runner.staged(store, batch, batch_id)
-        store.commit({"data": _upsert(runner.previous(store, batch_id), updates, COUNT_KEYS)},
-                     batch_id + 1)
+        upsert_counts(store, batch, batch_id)
 
     return runner.start(counts, on_batch, f"{out}/checkpoint", "update", available_now)
 
 
+def upsert_counts(store: SnapshotTable, updates: DataFrame, batch_id: int) -> None:
+    """Replace the stored counts of the pairs in ``updates`` (new totals) as
+    snapshot ``batch_id + 1``; a replayed batch rewrites the same snapshot."""
+    staged = runner.staged(store, updates, batch_id)
+    store.commit({"data": _upsert(runner.previous(store, batch_id), staged, COUNT_KEYS)},
+                 batch_id + 1)
+
+
 def streaming_term_category_counts(spark: SparkSession, data_dir: str,
                                    out: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -115,14 +121,21 @@ def keep_merged_partial_counts(rows: DataFrame, out: str, available_now: bool =
     store = SnapshotTable(rows.sparkSession, f"{out}/table")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        added = partial.merged_counts(batch)
-        base = runner.previous(store, batch_id)
-        total = added if base is None else partial.merged_counts(base.unionByName(added))
-        store.commit({"data": total}, batch_id + 1)
+        add_partial_counts(store, batch, batch_id)
 
     return runner.start(rows, on_batch, f"{out}/checkpoint", "append", available_now)
 
 
+def add_partial_counts(store: SnapshotTable, rows: DataFrame, batch_id: int) -> None:
+    """Add partial count rows to the counts stored before ``batch_id``, as
+    snapshot ``batch_id + 1``; a replayed batch rewrites the same snapshot, so
+    its rows are added once."""
+    added = partial.merged_counts(rows)
+    base = runner.previous(store, batch_id)
+    total = added if base is None else partial.merged_counts(base.unionByName(added))
+    store.commit({"data": total}, batch_id + 1)
+
+
 def streaming_partial_counts_merge(spark: SparkSession, data_dir: str, out: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Partial counts merged into the stored count table as counting tasks report them."""

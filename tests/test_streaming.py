@@ -140,3 +140,30 @@ def test_monthly_top_terms_match_each_closed_month(spark, small, scratch_dir):
         want = presence_top_terms(docs, stop)
         assert_same_rows(got.where(F.col("month") == month).drop("month").collect(),
                          want.collect())
+
+
+def test_replayed_batches_count_once(spark, small, scratch_dir):
+    """A micro-batch run again after a failure (same id) must not add twice."""
+    rows = read_table(spark, small, "partial_counts")
+    first, second = parts(rows, 2, "batch_id")
+    store = SnapshotTable(spark, f"{scratch_dir}/counts")
+    SC.add_partial_counts(store, first, 0)
+    SC.add_partial_counts(store, second, 1)
+    SC.add_partial_counts(store, second, 1)
+    SC.add_partial_counts(store, first, 0)
+    SC.add_partial_counts(store, second, 1)
+    assert store.latest() == 2
+    assert_same_rows(store.read("data").collect(), partial.merged_counts(rows).collect())
+
+
+def test_replayed_count_updates_are_idempotent(spark, small, scratch_dir):
+    reviews = read_table(spark, small, "reviews")
+    stop = corpora.stopword_list(spark, small, corpora.REVIEW_STOPWORDS)
+    first, second = parts(reviews, 2)
+    totals_first = presence_pairs(D.corpus(first, "review_text", "category"), stop)
+    totals_all = presence_pairs(D.corpus(reviews, "review_text", "category"), stop)
+    store = SnapshotTable(spark, f"{scratch_dir}/counts")
+    SC.upsert_counts(store, totals_first, 0)
+    SC.upsert_counts(store, totals_all, 1)
+    SC.upsert_counts(store, totals_all, 1)
+    assert_same_rows(store.read("data").collect(), totals_all.collect())
