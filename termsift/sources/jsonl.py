@@ -125,6 +125,12 @@ def strict_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return records(checked).select("review_text", "category")
 
 
+def scan_jsonl(spark, paths: str | list[str]) -> DataFrame:
+    """``(review_text, category)`` of every review object in JSON-lines files;
+    the job fails on the first invalid line, blank lines are skipped."""
+    return strict_records(read_lines(spark, paths))
+
+
 def ingest(classified: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Write accepted records to ``out/status=accepted`` and rejected lines to
     ``out/status=quarantined`` in one pass over the input.

@@ -104,3 +104,22 @@ def test_nonempty_categories_keep_empty_documents_in_n(spark):
     cats = {r.category for r in D.postings(docs, ["the"]).select("category").distinct().collect()}
     assert cats == {"a", "b"}
     assert docs.groupBy("category").count().where(F.col("category") == "c").first()[1] == 1
+
+
+def test_scan_jsonl_files(spark, scratch_dir):
+    # Made-up review lines: a clean file, then one with a truncated line.
+    good = f"{scratch_dir}/good.jsonl"
+    with open(good, "w", encoding="utf-8") as f:
+        f.write('{"reviewText": "fine", "category": "A"}\n\n'
+                '[{"reviewText": "x", "category": "B"}, {"reviewText": 3, "category": "C"}]\n')
+    rows = sorted((r.review_text, r.category) for r in jsonl.scan_jsonl(spark, good).collect())
+    assert rows == [("3", "C"), ("fine", "A"), ("x", "B")]
+    bad = f"{scratch_dir}/bad.jsonl"
+    with open(bad, "w", encoding="utf-8") as f:
+        f.write('{"reviewText": "fine", "category": "A"}\n{"reviewText": "cut\n')
+    try:
+        jsonl.scan_jsonl(spark, bad).collect()
+    except Exception as error:
+        assert "malformed" in str(error)
+    else:
+        raise AssertionError("a truncated line must fail the read")
