@@ -56,16 +56,3 @@ def labelled_documents_corpus(spark: SparkSession, data_dir: str, label: str) ->
     labels = read_table(spark, data_dir, "labels").select("doc_id", label)
     joined = docs.join(labels, "doc_id")
     return spread(corpus(joined, "text", label, category=F.col(label).cast("string")))
-
-
-def product_category_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews labelled by the catalogue category of their product.
-
-    Products are unique by ``asin``; reviews without a product or with a null
-    ``main_category`` are left out.  A product holding a large share of the
-    reviews is a hot join key, which adaptive skew handling splits.
-    """
-    reviews = read_table(spark, data_dir, "reviews").select("asin", "review_text")
-    products = read_table(spark, data_dir, "products").select("asin", "main_category")
-    joined = reviews.join(products, "asin")
-    return spread(corpus(joined, "review_text", "main_category"))

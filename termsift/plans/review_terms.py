@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from termsift.operators import counts as C
 from termsift.operators import documents as D
-from termsift.operators import selection
+from termsift.operators import scoring, selection
 from termsift.operators.versions import latest_versions
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
-from termsift.plans.presence import (presence_cells, presence_counts, presence_scores,
-                                     presence_top_terms)
+from termsift.plans.presence import (category_totals, presence_cells, presence_counts,
+                                     presence_pairs, presence_scores, presence_top_terms)
 from termsift.profiles import AS_WRITTEN, DEFAULT_K, TEXTBOOK
 from termsift.session import spread
 from termsift.sources.tables import read_table
@@ -209,10 +209,31 @@ def top_terms_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best 75 terms per catalogue category, each review labelled by its product."""
-    docs = corpora.product_category_corpus(spark, data_dir)
+    """Best 75 terms per catalogue category, each review labelled by its product.
+
+    A review belongs to exactly one product, so a catalogue category's cell A
+    is the sum of its products' cells.  The counts are therefore taken per
+    (product, term) next to the scan - with map-side partial counts, so the hot
+    product is combined inside every task - and only that aggregated table is
+    joined to the catalogue.  The review text never crosses the network for the
+    join.  Reviews without a product or with a null ``main_category`` are left
+    out, from N as well.
+    """
+    reviews = read_table(spark, data_dir, "reviews")
+    docs = spread(D.corpus(reviews, "review_text", "asin"))
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
-    return presence_top_terms(docs, stop)
+    catalogue = (read_table(spark, data_dir, "products")
+                 .where(F.col("main_category").isNotNull())
+                 .select(F.col("asin").alias("category"), "main_category"))
+    pairs = (presence_pairs(docs, stop).join(catalogue, "category")
+             .groupBy(F.col("main_category").alias("category"), "term")
+             .agg(F.sum("a").alias("a")))
+    totals = (category_totals(docs).join(catalogue, "category")
+              .groupBy(F.col("main_category").alias("category"))
+              .agg(F.sum("n_c").alias("n_c")))
+    scores = scoring.chi2_scores(scoring.cells(pairs, totals))
+    return selection.top_terms(scores).select("category", "term", "chi2",
+                                              F.col("rank").cast("int"))
 
 
 def top_terms_by_summary(spark: SparkSession, data_dir: str) -> DataFrame:
