@@ -170,7 +170,11 @@ def dictionary_coverage_by_k(spark: SparkSession, data_dir: str,
     docs, stop = _reviews(spark, data_dir)
     selected = presence_top_terms(docs, stop, max_k)
     entry_rank = selected.groupBy("term").agg(F.min("rank").alias("k"))
-    with_id = docs.withColumn("doc", F.monotonically_increasing_id())
+    # Documents are numbered straight after the scan, before the spread, so a
+    # retried task sees the same numbers.
+    reviews = read_table(spark, data_dir, "reviews")
+    with_id = spread(D.corpus(reviews, "review_text", "category")
+                     .withColumn("doc", F.monotonically_increasing_id()))
     doc_first = (D.postings(with_id, stop, keep=["doc"])
                  .join(entry_rank, "term")
                  .groupBy("doc").agg(F.min("k").alias("k")))
