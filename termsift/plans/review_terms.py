@@ -19,10 +19,14 @@ from termsift.plans import sql_text as S
 from termsift.plans.presence import (category_totals, presence_cells, presence_counts,
                                      presence_pairs, presence_scores, presence_top_terms)
 from termsift.profiles import AS_WRITTEN, DEFAULT_K, TEXTBOOK
-from termsift.session import spread
+from termsift.session import fits, spread, stored
 from termsift.sources.tables import read_table
 
 
+# Largest merged dictionary that is broadcast to every task.
+MAX_BROADCAST_TERMS = 1_000_000
+
+
 def _reviews(spark: SparkSession, data_dir: str, label=None):
     docs = corpora.reviews_corpus(spark, data_dir, label)
     return docs, corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
@@ -168,8 +172,12 @@ def dictionary_coverage_by_k(spark: SparkSession, data_dir: str,
     (its first k), and cumulative sums over the 75 cuts do the rest.
     """
     docs, stop = _reviews(spark, data_dir)
-    selected = presence_top_terms(docs, stop, max_k)
+    selected = stored(presence_top_terms(docs, stop, max_k), "selection")
     entry_rank = selected.groupBy("term").agg(F.min("rank").alias("k"))
+    # The dictionary has at most k terms per category; within a fixed bound it
+    # is broadcast, so the postings are joined where they are produced.
+    if fits(entry_rank, MAX_BROADCAST_TERMS):
+        entry_rank = F.broadcast(entry_rank)
     # Documents are numbered straight after the scan, before the spread, so a
     # retried task sees the same numbers.
     reviews = read_table(spark, data_dir, "reviews")

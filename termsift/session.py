@@ -71,6 +71,11 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
     return n
 
 
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -95,5 +100,5 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-__all__ = ["work_root", "new_work_dir", "stored", "spread", "bounded_rows", "exists", "list_dirs", "touch",
+__all__ = ["work_root", "new_work_dir", "stored", "spread", "bounded_rows", "fits", "exists", "list_dirs", "touch",
            ]
