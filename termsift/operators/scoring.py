@@ -59,9 +59,14 @@ def chi2_scores(cells: DataFrame, keep_cells: bool = False) -> DataFrame:
     return cells.select("category", "term", score)
 
 
-def expected_frequency(frequencies: DataFrame) -> DataFrame:
-    """``(category, term, observed, expected)`` with ``expected = t_t * t_c / T``."""
-    t_c = C.category_token_totals(frequencies)
+def expected_frequency(frequencies: DataFrame, category_totals: DataFrame | None = None
+                       ) -> DataFrame:
+    """``(category, term, observed, expected)`` with ``expected = t_t * t_c / T``.
+
+    ``category_totals`` may hold ``(category, t_c)`` already (stored, or marked
+    for broadcast); by default it is derived from ``frequencies``.
+    """
+    t_c = C.category_token_totals(frequencies) if category_totals is None else category_totals
     total = frequencies.agg(F.sum("observed")).scalar()
     by_term = Window.partitionBy("term")
     return (frequencies.withColumn("t_t", F.sum("observed").over(by_term))

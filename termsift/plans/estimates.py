@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.plans import corpora
-from termsift.plans.presence import category_totals, presence_top_terms
+from termsift.plans.presence import category_totals, presence_top_terms, small_totals
 
 # Buckets of the hashed count sketch behind approx_top_terms: memory is bounded
 # by categories x buckets however large the vocabulary grows.
@@ -96,7 +96,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 75,
     postings = D.postings(docs, stop).withColumn("bucket", bucket)
     sketch = (postings.groupBy("category", F.col("bucket").alias("term"))
               .agg(F.count(F.lit(1)).alias("a")))
-    scores = scoring.chi2_scores(scoring.cells(sketch, category_totals(docs)))
+    scores = scoring.chi2_scores(scoring.cells(sketch, small_totals(category_totals(docs))))
     chosen = selection.top_terms(scores, k).select("category", F.col("term").alias("bucket"),
                                                    "chi2")
     terms = (postings.join(chosen.select("category", "bucket"), ["category", "bucket"], "left_semi")

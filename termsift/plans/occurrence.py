@@ -14,7 +14,7 @@ from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
-from termsift.plans.presence import presence_top_terms
+from termsift.plans.presence import presence_top_terms, small_totals
 from termsift.profiles import DEFAULT_K, DEFAULT_MIN_LENGTH, TEXTBOOK, Profile
 from termsift.session import stored
 
@@ -34,7 +34,7 @@ def occurrence_expected(docs: DataFrame, stopwords=None, profile: Profile = TEXT
     so they are stored once instead of tokenising the corpus three times.
     """
     freq = stored(occurrence_frequencies(docs, stopwords, profile, min_length), "frequencies")
-    return scoring.expected_frequency(freq)
+    return scoring.expected_frequency(freq, small_totals(C.category_token_totals(freq)))
 
 
 def occurrence_ranked(docs: DataFrame, stopwords=None, k: int = DEFAULT_K,

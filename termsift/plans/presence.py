@@ -18,6 +18,10 @@ from termsift.operators import counts as C
 from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.profiles import DEFAULT_K, DEFAULT_MIN_LENGTH, TEXTBOOK, Profile
+from termsift.session import broadcast_if_small
+
+# Most categories whose totals are broadcast to every task (one row each).
+MAX_BROADCAST_CATEGORIES = 1_000_000
 
 
 def presence_counts(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
@@ -47,12 +51,25 @@ def category_totals(docs: DataFrame) -> DataFrame:
     return docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
 
 
+def small_totals(totals: DataFrame) -> DataFrame:
+    """Category totals stored once and broadcast within a fixed row bound, so
+    the pairs are joined where they are and never re-shuffled by category."""
+    return broadcast_if_small(totals, "category_totals", MAX_BROADCAST_CATEGORIES)
+
+
 def presence_cells(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
                    min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
     """Contingency cells of every observed pair."""
     profile = Profile.of(profile)
     pairs = presence_pairs(docs, stopwords, profile, min_length)
-    return scoring.cells(pairs, category_totals(docs), profile)
+    return scoring.cells(pairs, small_totals(category_totals(docs)), profile)
+
+
+def cells_from_counts(counts: DataFrame, profile: Profile = TEXTBOOK) -> DataFrame:
+    """Contingency cells from a single-pass counts table ``(category, term, n)``
+    whose null-term rows hold category totals."""
+    return scoring.cells(C.term_category_counts(counts),
+                         small_totals(C.category_counts(counts)), Profile.of(profile))
 
 
 def presence_scores(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,

@@ -17,7 +17,8 @@ from termsift.operators.versions import latest_versions
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
 from termsift.plans.presence import (category_totals, presence_cells, presence_counts,
-                                     presence_pairs, presence_scores, presence_top_terms)
+                                     presence_pairs, presence_scores, presence_top_terms,
+                                     small_totals)
 from termsift.profiles import AS_WRITTEN, DEFAULT_K, TEXTBOOK
 from termsift.session import fits, spread, stored
 from termsift.sources.tables import read_table
@@ -243,7 +244,7 @@ def top_terms_by_product_category(spark: SparkSession, data_dir: str) -> DataFra
     totals = (category_totals(docs).join(catalogue, "category")
               .groupBy(F.col("main_category").alias("category"))
               .agg(F.sum("n_c").alias("n_c")))
-    scores = scoring.chi2_scores(scoring.cells(pairs, totals))
+    scores = scoring.chi2_scores(scoring.cells(pairs, small_totals(totals)))
     return selection.top_terms(scores).select("category", "term", "chi2",
                                               F.col("rank").cast("int"))
 

@@ -17,7 +17,8 @@ from termsift.operators import report as R
 from termsift.plans import corpora, reports
 from termsift.plans import sql_text as S
 from termsift.plans.occurrence import occurrence_ranked
-from termsift.plans.presence import category_totals, presence_pairs, presence_top_terms
+from termsift.plans.presence import (category_totals, presence_pairs, presence_top_terms,
+                                     small_totals)
 from termsift.profiles import TEXTBOOK
 from termsift.session import new_work_dir, spread, stored
 from termsift.sources import sinks
@@ -85,7 +86,8 @@ def attach_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(category, term, a, n_c)``: each pair with its category's documents."""
     docs, pairs = _review_pairs(spark, data_dir)
-    return pairs.join(category_totals(docs), "category").select("category", "term", "a", "n_c")
+    totals = small_totals(category_totals(docs))
+    return pairs.join(totals, "category").select("category", "term", "a", "n_c")
 
 
 def attach_corpus_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -76,6 +77,19 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(df: DataFrame, name: str, max_rows: int) -> DataFrame:
+    """Store ``df`` once and mark it for broadcast when it has at most
+    ``max_rows`` rows.
+
+    For tables whose size is bounded by something small (one row per
+    category) but which Spark estimates from the scan they come from: the
+    stored copy carries true statistics, the row count is proven before the
+    hint, and beyond the bound Spark picks the join itself.
+    """
+    kept = stored(df, name)
+    return F.broadcast(kept) if fits(kept, max_rows) else kept
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,5 +114,5 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-__all__ = ["work_root", "new_work_dir", "stored", "spread", "bounded_rows", "fits", "exists", "list_dirs", "touch",
+__all__ = ["work_root", "new_work_dir", "stored", "spread", "bounded_rows", "fits", "broadcast_if_small", "exists", "list_dirs", "touch",
            ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termsift.operators import documents as D
 from termsift.operators import partial, scoring, selection
 from termsift.plans import corpora, maintenance, review_terms
+from termsift.plans.presence import cells_from_counts
 from termsift.profiles import DEFAULT_K
 from termsift.session import exists, new_work_dir
 from termsift.sources.snapshots import SnapshotTable
@@ -96,7 +97,7 @@ def keep_top_terms(docs: DataFrame, stopwords, out: str, k: int = DEFAULT_K,
         merged = store.write_part(version, "counts",
                                   _null_safe_upsert(runner.previous(store, batch_id, "counts"),
                                                     updates))
-        scores = scoring.chi2_scores(scoring.contingency_table(merged))
+        scores = scoring.chi2_scores(cells_from_counts(merged))
         top = selection.top_terms(scores, k).select("category", "term", "chi2",
                                                     F.col("rank").cast("int"))
         store.write_part(version, "data", top)
