@@ -73,3 +73,21 @@ def test_duplicating_the_corpus_doubles_scores(spark, reviews):
             assert twice[key] is None
         else:
             assert twice[key] == pytest.approx(2 * score, rel=1e-9, abs=1e-9)
+
+
+def test_category_totals_are_broadcast_within_the_bound(spark, data_root):
+    plan = executed_plan(review_terms.top_terms(spark, f"{data_root}/sf0.01"))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_totals_beyond_the_bound_still_join(spark, reviews):
+    from termsift.operators import scoring
+    from termsift.plans.presence import category_totals, presence_pairs
+    from termsift.session import broadcast_if_small
+    docs, stop = reviews
+    pairs = presence_pairs(docs, stop)
+    unbounded = broadcast_if_small(category_totals(docs), "totals", max_rows=0)
+    got = scoring.chi2_scores(scoring.cells(pairs, unbounded)).collect()
+    want = presence_scores(docs, stop).collect()
+    assert_same_rows(got, want, rel=0.0)
