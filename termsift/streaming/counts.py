@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsift.operators import counts as C
 from termsift.operators import documents as D
 from termsift.operators import partial, scoring, selection
 from termsift.plans import corpora, maintenance, review_terms
-from termsift.plans.presence import cells_from_counts
+from termsift.plans.presence import MAX_BROADCAST_CATEGORIES
 from termsift.profiles import DEFAULT_K
-from termsift.session import exists, new_work_dir
+from termsift.session import exists, fits, new_work_dir
 from termsift.sources.snapshots import SnapshotTable
 from termsift.streaming import runner
 
@@ -97,7 +98,10 @@ def keep_top_terms(docs: DataFrame, stopwords, out: str, k: int = DEFAULT_K,
         merged = store.write_part(version, "counts",
                                   _null_safe_upsert(runner.previous(store, batch_id, "counts"),
                                                     updates))
-        scores = scoring.chi2_scores(cells_from_counts(merged))
+        totals = store.write_part(version, "totals", C.category_counts(merged))
+        if fits(totals, MAX_BROADCAST_CATEGORIES):
+            totals = F.broadcast(totals)
+        scores = scoring.chi2_scores(scoring.cells(C.term_category_counts(merged), totals))
         top = selection.top_terms(scores, k).select("category", "term", "chi2",
                                                     F.col("rank").cast("int"))
         store.write_part(version, "data", top)
