@@ -47,14 +47,21 @@ def _locally_frequent(tolerance: float):
     """Per task: exact document counts of its terms, keeping only terms held by
     at least ``tolerance`` of the task's documents, plus one null-term row with
     the task's document count."""
+    def merged(parts):
+        if not parts:
+            return pd.Series(dtype="int64")
+        return pd.concat(parts).groupby(level=0).sum()
+
     def run(batches):
-        counts = pd.Series(dtype="int64")
-        documents = 0
+        parts, documents = [], 0
         for batch in batches:
             documents += len(batch)
             terms = batch["terms"].explode().dropna()
             if len(terms):
-                counts = counts.add(terms.value_counts(), fill_value=0)
+                parts.append(terms.value_counts())
+            if len(parts) > 32:
+                parts = [merged(parts)]
+        counts = merged(parts)
         kept = counts[counts >= tolerance * documents]
         yield pd.DataFrame({"term": list(kept.index) + [None],
                             "n": list(kept.astype("int64")) + [documents]})
