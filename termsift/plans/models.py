@@ -120,9 +120,14 @@ def naive_bayes(train: DataFrame, test: DataFrame, stop, id_col: str = "doc") ->
         return F.struct(c["cls"].alias("cls"),
                         (c["prior"] - tokens_l * c["log_denominator"] + known).alias("s"))
 
-    scores = F.transform(constants, score)
-    best = F.array_max(F.transform(scores, lambda x: x["s"]))
-    tied = F.filter(scores, lambda x: F.abs(x["s"] - best) <= F.lit(TIE_TOLERANCE) * F.abs(best))
+    # Each step is its own column, so the class scores are computed once per
+    # document rather than again inside the tie filter for every class.
+    scored = scored.select("category", F.transform(constants, score).alias("_scores"))
+    scored = scored.select("category", "_scores",
+                           F.array_max(F.transform("_scores", lambda x: x["s"])).alias("_best"))
+    best = F.col("_best")
+    tied = F.filter("_scores",
+                    lambda x: F.abs(x["s"] - best) <= F.lit(TIE_TOLERANCE) * F.abs(best))
     assigned = F.array_min(F.transform(tied, lambda x: x["cls"]))
     return (scored.select("category", assigned.alias("assigned"))
             .groupBy("category")
