@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsift.llm import bpe, exact_dedup, packing, token_files, warc
+from termsift.llm import (bpe, exact_dedup, languages, licenses, masked_model, packing, quality, simhash,
+                          token_files, warc)
 from termsift.llm.rows import table, tokenizer_file
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -45,3 +46,30 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to web archives and reads them back."""
     return warc.read(warc.write(table(spark, data_dir, "pages"))).drop("payload", "url")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds known licence texts and notices in all documents."""
+    return licenses.scan(table(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans all documents line by line and says which are worth keeping."""
+    return quality.clean(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text", "clean_text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups documents with nearly equal text."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learns languages from labelled documents and predicts that of every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return languages.identify(docs, languages.train(docs)).select(
+        "doc_id", languages.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores how well the words of every document fit together."""
+    return masked_model.fluency(table(spark, data_dir, "documents"))
