@@ -112,5 +112,5 @@ def clean(docs: DataFrame) -> DataFrame:
         columns = zip(*(judge(text.as_py()) for text in texts))
         return pa.StructArray.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], fields=list(schema))
 
-    return docs.select(*(F.col(f"`{c}`") for c in names), measured(F.col("text").cast("string")).alias("measured_text")) \
-        .select(*(F.col(f"`{c}`") for c in names), "measured_text.*")
+    row = F.struct(*(F.col(f"`{c}`") for c in names)).alias("row")
+    return docs.select(row, measured(F.col("text").cast("string")).alias("measured")).select("row.*", "measured.*")

@@ -25,6 +25,7 @@ from termsift.session import stored
 
 BITS, RADIUS = 64, 3
 # Most fingerprints of a bucket that are compared directly; larger buckets get longer keys.
+# Not under 128, which is what a bucket of the longest keys can hold.
 COMPARED = 2048
 SLICE = 1 << 16
 
@@ -103,7 +104,7 @@ def close_links(prints: DataFrame) -> DataFrame:
             break
         finer = spark.createDataFrame([(m, signed(n)) for m in crowded for n in covering_masks(m % (1 << BITS))], "mask long, next long")
         entered = stored(members.where(F.col("n") > COMPARED).join(F.broadcast(finer), "mask")
-                         .select("print", "doc_id", F.col("next").alias("mask")), "crowded-buckets")
+                         .select("print", "doc_id", F.col("next").alias("mask")).distinct(), "crowded-buckets")
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
