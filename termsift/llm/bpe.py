@@ -25,7 +25,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
 # A space between two others, or a last one after another: here pieces are not independent.
 RUN_OF_SPACES = regex.compile(r"\p{White_Space} (?:\p{White_Space}|\Z)")
 SHORT = 256
-KEPT_PIECES = 700_000
+KEPT_PIECES = 300_000
 NONE = 1 << 60
 
 

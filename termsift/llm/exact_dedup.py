@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsift.llm.rows import file_at, shared_folder
+from termsift.llm.rows import file_at, shared_folder, slices
 from termsift.session import stored
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
@@ -123,8 +123,8 @@ def merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                         ("points", pa.int64()), ("doc_id", pa.int64()), ("rows", pa.int64())])
     for batch in batches:
         found: dict[bytes, list] = {}
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            text = text or ""
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            text = text.as_py() or ""
             group = found.setdefault(text.encode().translate(None, WHITE_SPACE), [len(text), doc_id, 0])
             group[2] += 1
             if before((len(text), doc_id), (group[0], group[1])):
@@ -146,7 +146,7 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
         texts = TextFiles(folder)
         try:
             index = ExtendibleIndex(texts)
-            for batch in batches:
+            for batch in slices(batches):
                 for row in zip(*(batch.column(c).to_pylist() for c in ("key", "digest", "bare", "points", "doc_id", "rows"))):
                     index.add(*row)
             groups = [g for g in index.groups if g[4] > 1]

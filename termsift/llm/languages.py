@@ -9,7 +9,6 @@ likelihood less a penalty per language, so a few foreign words don't add one.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,9 +126,12 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     table = np.stack(list(model.values())) if names else np.empty((0, BUCKETS))
     sent = docs.sparkSession.sparkContext.broadcast(table)  # 256 KB per language
 
-    @F.pandas_udf("array<struct<lang:string,share:double>>")
-    def languages(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"lang": lang, "share": share} for lang, share in mixture(text, names, sent.value)] for text in texts])
+    kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
+
+    @F.arrow_udf("array<struct<lang:string,share:double>>")
+    def languages(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"lang": lang, "share": share} for lang, share in mixture(text.as_py(), names, sent.value)]
+                         for text in texts], kind)
 
     first = F.try_element_at("languages", F.lit(1))
     return (docs.withColumn("languages", languages(F.col("text").cast("string")))

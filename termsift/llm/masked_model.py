@@ -30,7 +30,7 @@ SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
 MASKED = 8
 STEP, BATCH = 0.02, 2048
-KEPT_WORDS = 700_000
+KEPT_WORDS = 400_000
 
 
 class HashedWords(dict):

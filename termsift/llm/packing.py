@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from termsift.llm.rows import id_and_text
+from termsift.llm.rows import id_and_text, slices
 from termsift.llm.word_ids import encoder
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -94,7 +94,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
             out.clear()
             return made
 
-        for rows in batches:
+        for rows in slices(batches):
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text")):
                 ids = encode(text.as_py()) + end
                 total = len(ids) // 4
@@ -108,7 +108,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
                     waiting.append((doc_id, start, stop - start, total, ids[4 * start:4 * stop]))
                 if len(waiting) >= group:
                     divide()
-                if len(out) >= 4096:
+                if len(out) >= 1024:
                     yield batch()
         if waiting:
             divide()

@@ -109,8 +109,9 @@ def clean(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in MEASURES))
     def measured(texts: pa.Array) -> pa.Array:
-        columns = zip(*(judge(text.as_py()) for text in texts))
-        return pa.StructArray.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], fields=list(schema))
+        made = [pa.array([dict(zip(schema.names, judge(text.as_py()))) for text in texts.slice(start, 1000)], schema)
+                for start in range(0, len(texts), 1000)]
+        return pa.concat_arrays(made) if made else pa.array([], schema)
 
     row = F.struct(*(F.col(f"`{c}`") for c in names)).alias("row")
     return docs.select(row, measured(F.col("text").cast("string")).alias("measured")).select("row.*", "measured.*")

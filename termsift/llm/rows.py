@@ -24,14 +24,19 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.col(text_col).cast("string").alias("text"))
 
 
-def per_batch(make: Callable[[dict[str, list]], dict[str, list] | None],
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so fewer of their texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def per_batch(make: Callable[[dict[str, list]], dict[str, list]],
               schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` from one that turns columns into columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                out = make(batch.to_pydict())
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_pydict(make(batch.to_pydict()), schema=schema)
     return run
 
 

@@ -1,6 +1,6 @@
 """Token ids of whole texts, equal to those of the ``tokenizers`` library.
 
-The library takes about 15 microseconds for a word it has not met, so ids are kept per
+The library takes about 20 microseconds for a text of one word, so ids are kept per
 white-space separated piece of text.  That is only valid for tokenizers that treat such
 pieces independently.  The encoder tries this on probes and otherwise, or for text outside
 the range the probes cover, hands the whole text to the library.
@@ -16,7 +16,7 @@ import re
 import numpy as np
 
 # Pieces whose ids one task keeps; beyond it they are forgotten and computed again.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 400_000
 # Printable Latin-1 and ordinary white space: no character here composes with its neighbour.
 PLAIN = re.compile(r"[^\t-\r -~\xa0-\xff]")
 ENDS = frozenset(".,;:!?")
@@ -37,16 +37,23 @@ class WordIds(dict):
         ids = self.by_library
         self.by_piece = (ids(" a\n1x \t b'.") == ids("a1x") + ids("b'.") and ids("été où") == ids("été") + ids("où"))
         self.any_case = self.by_piece and all(ids(w.lower()) == ids(w) for w in ("Abc", "ÉTÉ", "Über"))
+        self.as_written = self.any_case and all(self.by_model(w) == ids(w) for w in ("a", "water", "qzxvk", "internationally"))
         self.ends_apart = self.by_piece and all(ids("ab" + c) == ids("ab") + ids(c) for c in ENDS)
 
     def by_library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def by_model(self, word: str) -> bytes:
+        """Ids of a lower-case ASCII word without the steps that would leave it as it is."""
+        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= KEPT_PIECES:
             self.clear()
         if self.ends_apart and piece[-1] in ENDS and piece[:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
+        elif self.as_written and piece.isascii() and piece.isalpha():
+            ids = self.by_model(piece)
         else:
             ids = self.by_library(piece)
         self[piece] = ids
