@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import exact_dedup, languages, packing, quality, simhash
-from termsift.llm.rows import table, tokenizer_file
+from termsift.llm.rows import short_batches, table, tokenizer_file
 from termsift.session import stored
 
 LEAST_SHARE = 0.5
@@ -19,6 +19,7 @@ LEAST_SHARE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without letters, and those where no language has half of the text."""
+    short_batches(spark)
     found = languages.identify(docs.select("doc_id", "text", "lang", "source", "n_chars"), languages.train(docs))
     return found.where((F.col("lang_pred") != languages.NO_LANGUAGE) & (F.col("score") >= LEAST_SHARE)).select(
         "doc_id", "text", "lang", "source", "n_chars")
@@ -26,6 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes bad lines, and documents that fail the basic measures or lose too much."""
+    short_batches(spark)
     cleaned = quality.clean(docs).where("kept")
     return cleaned.select("doc_id", F.col("clean_text").alias("text"), "lang", "source",
                           F.length("clean_text").cast("long").alias("n_chars"))
@@ -33,17 +35,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group with equal text."""
+    short_batches(spark)
     return exact_dedup.mark_duplicates(docs).where("kept").select("doc_id", "text", "lang", "source", "n_chars")
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest doc_id, of each group of near duplicates."""
+    short_batches(spark)
     dropped = stored(simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select("doc_id", "text", "lang", "source", "n_chars")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts and packs the documents into windows of 2048 tokens."""
+    short_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
