@@ -262,10 +262,10 @@ def top_terms_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best 75 terms separating reviews most voters found helpful from the rest.
 
     Only reviews with at least one vote and a known helpful count are
-    documents; the label is ``helpful`` when at least half of the votes say so,
+    documents; the label is ``helpful`` when more than half of the votes say so,
     else ``unhelpful``.
     """
-    helpful = F.col("helpful_votes") * 2 >= F.col("total_votes")
+    helpful = F.col("helpful_votes") * 2 > F.col("total_votes")
     voted = (F.col("total_votes") > 0) & F.col("helpful_votes").isNotNull()
     label = F.when(voted, F.when(helpful, F.lit("helpful")).otherwise(F.lit("unhelpful")))
     docs, stop = _reviews(spark, data_dir, label=label)
@@ -405,7 +405,7 @@ TOP_TERMS_BY_SUMMARY_SQL = S.presence_top(S.documents(
     "WHERE summary IS NOT NULL AND category IS NOT NULL"), corpora.REVIEW_STOPWORDS)
 
 TOP_TERMS_BY_HELPFULNESS_SQL = S.presence_top(S.documents(
-    "SELECT review_text AS text, CASE WHEN helpful_votes * 2 >= total_votes THEN 'helpful' "
+    "SELECT review_text AS text, CASE WHEN helpful_votes * 2 > total_votes THEN 'helpful' "
     "ELSE 'unhelpful' END AS category FROM reviews "
     "WHERE review_text IS NOT NULL AND total_votes > 0 AND helpful_votes IS NOT NULL"),
     corpora.REVIEW_STOPWORDS)

@@ -166,10 +166,18 @@ def ingest(classified: DataFrame, out: str, mode: str = "errorifexists") -> None
     both.write.mode(mode).partitionBy("status").parquet(out)
 
 
+def _with_status(spark, out: str, status: str, fields: list[T.StructField]) -> DataFrame:
+    """Rows of one status; none, rather than an error, when no line had it."""
+    schema = T.StructType([*fields, T.StructField("status", T.StringType())])
+    rows = spark.read.schema(schema).parquet(out).where(F.col("status") == status)
+    return rows.select(*[f.name for f in fields])
+
+
 def read_accepted(spark, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/status=accepted").select(*[f.name for f in RECORD.fields])
+    return _with_status(spark, out, "accepted", list(RECORD.fields))
 
 
 def read_quarantined(spark, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/status=quarantined").select("line_id", "file_name",
-                                                                  "line_no", "reason")
+    return _with_status(spark, out, "quarantined", [
+        T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()), T.StructField("reason", T.StringType())])

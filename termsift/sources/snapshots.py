@@ -64,8 +64,11 @@ class SnapshotTable:
     def commit(self, parts: dict[str, DataFrame], version: int | None = None) -> int:
         """Write every part of a new snapshot, then mark it committed.
 
-        Writing a version again (a replayed micro-batch) overwrites it.
+        A version that is already committed is left as it is, so a replayed
+        micro-batch cannot damage it.
         """
+        if version is not None and self.is_committed(version):
+            return version
         version = self.next_version() if version is None else version
         for name, df in parts.items():
             self.write_part(version, name, df)

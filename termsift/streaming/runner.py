@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termsift.session import is_dir
 from termsift.sources.snapshots import SnapshotTable
 from termsift.sources.tables import SCHEMAS
 
@@ -15,8 +16,10 @@ BatchFunction = Callable[[DataFrame, int], None]
 
 def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<table>.parquet`` of ``folder`` (one file or a folder of part
+    """The table ``<table>.parquet`` of ``folder`` (one file or a folder of part
     files) as a stream with the table's declared schema."""
+    if is_dir(spark, f"{folder}/{table}.parquet"):
+        return read_stream_files(spark, f"{folder}/{table}.parquet", table, max_files_per_trigger)
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
