@@ -34,9 +34,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group with equal text."""
+    """Keeps one document of each group with equal text.
+
+    Only the ids of the others are joined to the texts, so the texts are not shuffled while
+    Spark can broadcast these.  Rows that share a doc_id, or have none, stay or go together.
+    """
     short_batches(spark)
-    return exact_dedup.mark_duplicates(docs).where("kept").select("doc_id", "text", "lang", "source", "n_chars")
+    marked = exact_dedup.mark_duplicates(docs.select("doc_id", "text"))
+    dropped = stored(marked.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.max("kept").alias("kept")).where("NOT kept")
+                     .select("dropped_id"), "exact-duplicates")
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti").select(
+        "doc_id", "text", "lang", "source", "n_chars")
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
