@@ -12,14 +12,20 @@ import functools
 import json
 import os
 import re
-
-import numpy as np
+import struct
 
 # Pieces whose ids one task keeps; beyond it they are forgotten and computed again.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 # Printable Latin-1 and ordinary white space: no character here composes with its neighbour.
 PLAIN = re.compile(r"[^\t-\r -~\xa0-\xff]")
-ENDS = frozenset(".,;:!?")
+ENDS = ".,;:!?*#$%&"
+# Letters that are not written in lower case or, like the ordinal signs, are not plain ones.
+OTHER_LETTERS = re.compile(r"[^a-zß-öø-ÿ]")
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds(dict):
@@ -29,6 +35,7 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
@@ -37,22 +44,28 @@ class WordIds(dict):
         ids = self.by_library
         self.by_piece = (ids(" a\n1x \t b'.") == ids("a1x") + ids("b'.") and ids("été où") == ids("été") + ids("où"))
         self.any_case = self.by_piece and all(ids(w.lower()) == ids(w) for w in ("Abc", "ÉTÉ", "Über"))
-        self.as_written = self.any_case and all(self.by_model(w) == ids(w) for w in ("a", "water", "qzxvk", "internationally"))
-        self.ends_apart = self.by_piece and all(ids("ab" + c) == ids("ab") + ids(c) for c in ENDS)
+        # Byte-level tokenizers spell a letter beyond ASCII as one character for each of its bytes.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100) if chr(c).isalpha()}
+        self.as_written = self.any_case and all(self.by_model(w) == ids(w) for w in (
+            "a", "water", "qzxvk", "internationally", "été", "straße", *map(chr, self.spelling)))
+        self.ends_apart = self.by_piece and all(ids("ab" + c) == ids("ab") + ids(c) for c in (*ENDS, "***", ",!!"))
 
     def by_library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def by_model(self, word: str) -> bytes:
-        """Ids of a lower-case ASCII word without the steps that would leave it as it is."""
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+        """Ids of a lower-case Latin-1 word, without the steps that would only spell it as bytes."""
+        return packed([token.id for token in self.tokenizer.model.tokenize(word.translate(self.spelling))])
 
     def __missing__(self, piece: str) -> bytes:
+        if self.ends_apart and piece[-1] in ENDS:
+            word = piece.rstrip(ENDS)
+            if word.isalpha():  # kept as word and signs only
+                return self[word] + self[piece[len(word):]]
         if len(self) >= KEPT_PIECES:
             self.clear()
-        if self.ends_apart and piece[-1] in ENDS and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
-        elif self.as_written and piece.isascii() and piece.isalpha():
+        if self.as_written and piece.isalpha() and not OTHER_LETTERS.search(piece):
             ids = self.by_model(piece)
         else:
             ids = self.by_library(piece)
