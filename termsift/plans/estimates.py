@@ -15,7 +15,7 @@ from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.plans import corpora
 from termsift.plans.presence import category_totals, presence_top_terms, small_totals
-from termsift.session import broadcast_if_small
+from termsift.session import broadcast_if_small, stored
 
 # Buckets of the hashed count sketch behind approx_top_terms: memory is bounded
 # by categories x buckets however large the vocabulary grows.
@@ -129,7 +129,8 @@ def sampled_top_terms(spark: SparkSession, data_dir: str, fraction: float = 0.25
     how many documents the estimate rests on.
     """
     docs, stop = _reviews(spark, data_dir)
-    sample = docs.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Stored, because a second read of the sample could draw other documents.
+    sample = stored(docs.sample(withReplacement=False, fraction=fraction, seed=seed), "sample")
     top = presence_top_terms(sample, stop, k)
     size = sample.agg(F.count(F.lit(1))).scalar()
     return top.select("category", "term", (F.col("chi2") / F.lit(fraction)).alias("chi2"),

@@ -85,7 +85,9 @@ def naive_bayes(train: DataFrame, test: DataFrame, stop, id_col: str = "doc") ->
     classes = (n_c.join(s_c, "category", "left")
                .select(F.col("category").alias("cls"),
                        F.ln(F.col("n_c") / n_train).alias("prior"),
-                       F.ln(F.coalesce("s_c", F.lit(0)) + v_size).alias("log_denominator")))
+                       # Without a vocabulary no token is scored and the prior decides.
+                       F.coalesce(F.ln(F.coalesce("s_c", F.lit(0)) + v_size), F.lit(0.0))
+                       .alias("log_denominator")))
     bounded_rows(classes, MAX_CLASSES, "the classes of the model")
     constants = _literal_rows(classes.collect(), ["cls", "prior", "log_denominator"])
 

@@ -46,17 +46,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields too few tasks.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over the cluster's cores when one task would read it all.
 
-    A small table stored as one row group is read by one task, so tokenising it
-    would use one core.  Large inputs already split into many tasks and are
-    returned unchanged, so no shuffle is added at scale.
+    That is a table no larger than one input split by Spark's own estimate, so
+    at most a split (128 MB unless set otherwise) is ever shuffled and no job
+    runs to find out.  Larger inputs are returned unchanged.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 

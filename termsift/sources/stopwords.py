@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from termsift.functions.text import strip_edges
 
-# A list up to this many words is shipped to every task as a hash set; a longer
-# one is applied as an anti join instead.
-LITERAL_LIMIT = 10_000
-
 
 def stopword_set(lines: DataFrame, line_col: str = "line",
                  list_col: str | None = "list_name") -> DataFrame:
@@ -39,15 +35,13 @@ def read_stopword_file(spark, path: str) -> DataFrame:
     return stopword_set(spark.read.text(path), "value", None)
 
 
-def resolve(words: DataFrame | list[str] | None, limit: int = LITERAL_LIMIT):
-    """A Python list when the stopwords are few enough to ship to every task.
+def resolve(words: DataFrame | list[str] | None) -> list[str]:
+    """The words of one list, in order, whatever their number.
 
-    The size is checked before anything is collected; beyond ``limit`` the
-    DataFrame is returned and the operators fall back to an anti join.
+    A stopword list is a file that people write, so it is read whole and goes to
+    the tasks with the plan.  The operators on postings also take a DataFrame of
+    words and then apply it as an anti join.
     """
     if words is None or isinstance(words, (list, tuple, set, frozenset)):
         return sorted(set(words)) if words else []
-    probe = words.select("word").limit(limit + 1).collect()
-    if len(probe) > limit:
-        return words.select("word")
-    return sorted({r.word for r in probe})
+    return sorted({r.word for r in words.select("word").collect()})

@@ -107,3 +107,8 @@ def test_label_variants_brute_force(spark, tables):
     got = sorted((r.normalised, r.label, r.rows)
                  for r in validation.category_label_variants(spark, tables).collect())
     assert got == want
+
+
+def test_naive_bayes_with_one_category_follows_the_prior(spark):
+    docs = spark.createDataFrame([(i, "good book", "x") for i in range(6)], "doc long, text string, category string")
+    assert [tuple(r) for r in models.naive_bayes(docs, docs, []).collect()] == [("x", 6, 6)]

@@ -6,6 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from termsift.functions.text import occurrence_terms
 from termsift.operators import documents as D
 from termsift.operators import report as R
 from termsift.plans.occurrence import occurrence_frequencies
@@ -69,11 +70,15 @@ def test_stopword_table_gives_the_same_counts_as_a_list(spark):
                          occurrence_frequencies(docs, words, profile).collect())
 
 
-def test_resolve_falls_back_to_a_table_beyond_the_limit(spark):
-    table = spark.createDataFrame([(f"w{i}",) for i in range(20)], "word string")
-    assert stopwords.resolve(table, limit=100) == sorted(f"w{i}" for i in range(20))
-    assert stopwords.resolve(table, limit=10) is not None
-    assert not isinstance(stopwords.resolve(table, limit=10), list)
+def test_long_stopword_lists_work_in_the_row_and_as_a_table(spark):
+    table = spark.range(10_001).selectExpr("concat('w', char(97 + id % 26), id) AS word").unionByName(
+        spark.createDataFrame([("the",)], "word string"))
+    words = stopwords.resolve(table)
+    assert len(words) == 10_002
+    docs = spark.createDataFrame([("x", "the good good"), ("y", "the bad")], "category string, text string")
+    in_row = docs.select(occurrence_terms(F.col("text"), words).alias("terms")).collect()
+    assert [r.terms for r in in_row] == [["good", "good"], ["bad"]]
+    assert_same_rows(presence_pairs(docs, table).collect(), presence_pairs(docs, words).collect())
 
 
 def test_json_lines_files_round_trip(spark, scratch_dir):
