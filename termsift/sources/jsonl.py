@@ -1,10 +1,14 @@
 """Review records from raw JSON lines, with bad lines set aside.
 
-Each line is parsed once into Spark's ``VARIANT`` type, which tells apart a
+Each line is parsed into Spark's ``VARIANT`` type, which tells apart a
 malformed line, a JSON scalar, an object and an array, and the type of every
 field.  Values are then taken out with a declared record schema.  No Python
 runs per line.
 
+Numbers are kept as they are written, so ``7`` and ``7.0`` stay different
+categories: a valid line is parsed again with its numbers in quotes.  Of a
+repeated key, which JSON permits, the last value counts.
+
 A line is accepted when it is one object, or a non-empty array of objects, and
 every object has ``reviewText`` and ``category`` that are strings or numbers.
 Otherwise the first reason that applies is recorded: ``malformed``,
@@ -25,7 +29,7 @@ RECORD_FIELDS = (
     ("asin", "asin", "string"),
     ("reviewer_id", "reviewerID", "string"),
     ("rating", "overall", "double"),
-    ("unix_review_time", "unixReviewTime", "bigint"),
+    ("unix_review_time", "unixReviewTime", "double"),
 )
 
 RECORD = T.StructType([
@@ -39,6 +43,9 @@ RECORD = T.StructType([
     T.StructField("review_time", T.TimestampType()),
 ])
 
+# A string (its content is group 1) or, outside strings, a number (group 2).
+STRING_OR_NUMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+)'
+
 REASONS = ("malformed", "not_object", "missing_text", "missing_category")
 
 
@@ -47,10 +54,12 @@ def _kind(v: Column) -> Column:
 
 
 def _text_like(v: Column) -> Column:
-    """A present, non-null string or number."""
-    kind = _kind(v)
-    return (v.isNotNull() & (kind.isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT",
-                                       "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")))
+    """A present, non-null string or number; numbers are strings by now."""
+    return v.isNotNull() & (_kind(v) == "STRING")
+
+
+def _time(seconds: Column) -> Column:
+    return F.timestamp_seconds(seconds.try_cast("bigint"))
 
 
 def read_lines(spark, paths: str | list[str]) -> DataFrame:
@@ -73,11 +82,16 @@ def cleaned_line(line: Column) -> Column:
 
 def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``items`` (the line's objects as variants) and ``reason`` (null when
-    accepted); blank lines are dropped."""
+    accepted); blank lines are dropped.
+
+    Sets the session to accept repeated keys."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = cleaned_line(F.col(line_col))
     parsed = lines.withColumn("_text", text).where(F.col("_text") != "")
-    v = F.try_parse_json(F.col("_text"))
-    parsed = parsed.withColumn("_v", v).withColumn("_kind", _kind(F.col("_v")))
+    # As the only element of an array, so anything after the value is an error too.
+    whole = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))).cast("array<variant>")
+    quoted = F.try_parse_json(F.regexp_replace("_text", STRING_OR_NUMBER, '"$1$2"'))
+    parsed = parsed.withColumn("_v", F.when(F.size(whole) == 1, quoted)).withColumn("_kind", _kind(F.col("_v")))
     items = (F.when(F.col("_kind").startswith("OBJECT"), F.array(F.col("_v")))
               .when(F.col("_kind").startswith("ARRAY"), F.col("_v").cast("array<variant>")))
     parsed = parsed.withColumn("items", items)
@@ -103,7 +117,7 @@ def records(classified: DataFrame) -> DataFrame:
         values["review_text"].alias("review_text"), values["category"].alias("category"),
         values["asin"].alias("asin"), values["reviewer_id"].alias("reviewer_id"),
         values["rating"].alias("rating"),
-        F.timestamp_seconds(values["unix_review_time"]).alias("review_time"))
+        _time(values["unix_review_time"]).alias("review_time"))
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -150,7 +164,7 @@ def ingest(classified: DataFrame, out: str, mode: str = "errorifexists") -> None
             i.cast("int").alias("item"), get("review_text").alias("review_text"),
             get("category").alias("category"), get("asin").alias("asin"),
             get("reviewer_id").alias("reviewer_id"), get("rating").alias("rating"),
-            F.timestamp_seconds(get("unix_review_time")).alias("review_time"),
+            _time(get("unix_review_time")).alias("review_time"),
             F.lit(None).cast("string").alias("file_name"),
             F.lit(None).cast("long").alias("line_no"),
             F.lit(None).cast("string").alias("reason"))

@@ -128,3 +128,17 @@ def test_scan_jsonl_files(spark, scratch_dir):
         assert "malformed" in str(error)
     else:
         raise AssertionError("a truncated line must fail the read")
+
+
+def test_numbers_keep_their_text_and_keys_may_repeat(spark):
+    # Made-up lines: numbers in several spellings, a repeated key, text after the value.
+    lines = [(i, "f", i, line) for i, line in enumerate([
+        '{"reviewText": "was 1.50, \\"5\\"", "category": 7}', '{"reviewText": 1.50, "category": 7.0}',
+        '{"reviewText": 1e3, "category": 12345678901234567890123456789012345678901234567890}',
+        '{"reviewText": "a", "reviewText": "b", "category": "c", "unixReviewTime": 86400}',
+        '{"reviewText": "a", "category": "c"} x', '{"reviewText": 01, "category": "c"}', '{"reviewText": true, "category": "c"}'])]
+    classified = jsonl.classify(spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string"))
+    rows = {r.line_id: (r.review_text, r.category) for r in jsonl.records(classified).collect()}
+    assert rows == {0: ('was 1.50, "5"', "7"), 1: ("1.50", "7.0"), 2: ("1e3", "1234567890" * 5), 3: ("b", "c")}
+    assert {r.line_id: r.reason for r in jsonl.quarantine(classified).collect()} == {
+        4: "malformed", 5: "malformed", 6: "missing_text"}
