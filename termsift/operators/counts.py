@@ -41,11 +41,6 @@ def term_counts(pair_counts: DataFrame) -> DataFrame:
     return pair_counts.groupBy("term").agg(F.sum("a").alias("n_t"))
 
 
-def document_term_frequency(token_rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``(id, term, tf)``: occurrences of each term in each document."""
-    return token_rows.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-
-
 def category_term_frequency(token_rows: DataFrame) -> DataFrame:
     """``(category, term, observed)``: token occurrences per category and term."""
     return token_rows.groupBy("category", "term").agg(F.count(F.lit(1)).alias("observed"))

@@ -110,3 +110,24 @@ def postings_with_documents(docs: DataFrame, stopwords: Stopwords = None,
     with no term at all - from one scan of the corpus.
     """
     return _exploded(docs, stopwords, profile, min_length, False, keep, marker=True)
+
+
+def term_frequencies(docs: DataFrame, stopwords: Sequence[str] | None = None,
+                     profile: Profile = TEXTBOOK, min_length: int = DEFAULT_MIN_LENGTH,
+                     keep: Sequence[str] = (), outer: bool = False) -> DataFrame:
+    """``(*keep, term, tf)``: how often each term occurs in each document.
+
+    Counted inside the row, where equal terms are neighbours once sorted, so
+    nothing is shuffled.  With ``outer`` a document without terms has one row
+    with a null term.
+    """
+    terms = with_terms(docs, stopwords, profile, min_length, repeats=True, out="_terms")
+    terms = terms.select(*keep, F.sort_array("_terms").alias("_terms"))
+    first = F.filter(F.transform("_terms", lambda _, i: i), lambda i: (i == 0) | (
+        F.get("_terms", i) != F.get("_terms", i - 1)))
+    counted = F.transform("_first", lambda at, i: F.struct(
+        F.get("_terms", at).alias("term"),
+        (F.coalesce(F.get("_first", i + 1), F.size("_terms")) - at).cast("long").alias("tf")))
+    explode = F.explode_outer if outer else F.explode
+    return (terms.select("*", first.alias("_first")).select(*keep, explode(counted).alias("_t"))
+                 .select(*keep, "_t.term", "_t.tf"))

@@ -1,17 +1,16 @@
 """Contingency cells and scores of every observed (category, term) pair.
 
 Only pairs seen at least once are scored; the dense term x category grid is
-never built.  The term total reaches each pair through a window partitioned by
-term (one row per category of that term), the category total through a join
-that Spark broadcasts when the category table is small, and the corpus total
-as a scalar subquery evaluated once.
+never built.  Term and category totals reach each pair through joins, which
+Spark broadcasts when small and whose hot keys adaptive execution splits; the
+corpus total is a scalar subquery evaluated once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions import stats
@@ -27,11 +26,11 @@ def cells(pairs: DataFrame, totals: DataFrame, profile: Profile = TEXTBOOK,
     ``(*by, category, n_c)``; ``by`` names optional outer groups (a month, say),
     each scored as a corpus of its own.  ``b = n_t - a``, ``c = n_c - a`` and
     ``d = n - a - b - c`` (``textbook``) or ``n - a + b + c`` (``as_written``).
-    The term total is a window over the term's rows, one per category, and the
-    category total a join Spark broadcasts only when its statistics allow.
+    ``pairs`` is read twice, for the term totals too, so it should be a stored table.
     """
     keys = list(by)
-    with_term = pairs.withColumn("n_t", F.sum("a").over(Window.partitionBy(*keys, "term")))
+    term_totals = pairs.groupBy(*keys, "term").agg(F.sum("a").alias("n_t"))
+    with_term = pairs.join(term_totals, [*keys, "term"])
     if keys:
         grand = totals.groupBy(*keys).agg(F.sum("n_c").alias("n"))
         with_term = with_term.join(totals, [*keys, "category"]).join(grand, keys)
@@ -63,13 +62,12 @@ def expected_frequency(frequencies: DataFrame, category_totals: DataFrame | None
                        ) -> DataFrame:
     """``(category, term, observed, expected)`` with ``expected = t_t * t_c / T``.
 
-    ``category_totals`` may hold ``(category, t_c)`` already (stored, or marked
-    for broadcast); by default it is derived from ``frequencies``.
+    ``category_totals`` may hold ``(category, t_c)`` already; by default it is
+    derived from ``frequencies``, which is read several times and should be stored.
     """
     t_c = C.category_token_totals(frequencies) if category_totals is None else category_totals
     total = frequencies.agg(F.sum("observed")).scalar()
-    by_term = Window.partitionBy("term")
-    return (frequencies.withColumn("t_t", F.sum("observed").over(by_term))
+    return (frequencies.join(C.term_token_totals(frequencies), "term")
                        .join(t_c, "category")
                        .select("category", "term", "observed",
                                F.try_divide(F.col("t_t").cast("double") * F.col("t_c").cast("double"),

@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.profiles import DEFAULT_K
-from termsift.session import broadcast_if_small
-
-# Most categories whose cut scores are broadcast to every task.
-MAX_BROADCAST_CATEGORIES = 1_000_000
+from termsift.session import stored
 
 
 def _order(score_col: str, by: Sequence[str] = ()):
@@ -43,15 +40,14 @@ def cutoff_ties(scores: DataFrame, k: int = DEFAULT_K, score_col: str = "chi2")
     so no category's full ranking is gathered.
     """
     ranked = top_terms(scores, k + 1, score_col)
-    # One row per tied category: stored once and broadcast within a bound, so
-    # the scores are not shuffled by category to find the tied terms.
-    at_cut = broadcast_if_small(
+    # One row per tied category, stored so Spark knows how few they are.
+    at_cut = stored(
         ranked.groupBy("category")
               .agg(F.max(F.when(F.col("rank") == k, F.col(score_col))).alias("s_k"),
                    F.max(F.when(F.col("rank") == k + 1, F.col(score_col))).alias("s_k1"))
               .where(F.col("s_k") == F.col("s_k1"))
               .select("category", F.col("s_k").alias("score")),
-        "cut_scores", MAX_BROADCAST_CATEGORIES)
+        "cut_scores")
     tied = (scores.join(at_cut, "category")
                   .where(F.col(score_col) == F.col("score"))
                   .groupBy("category", "score")

@@ -15,15 +15,12 @@ from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.plans import corpora
 from termsift.plans.presence import category_totals, presence_top_terms, small_totals
-from termsift.session import broadcast_if_small, stored
+from termsift.session import stored
 
 # Buckets of the hashed count sketch behind approx_top_terms: memory is bounded
 # by categories x buckets however large the vocabulary grows.
 SKETCH_BUCKETS = 1 << 18
 
-# Most selected (category, bucket) rows broadcast to every task.
-MAX_BROADCAST_SELECTION = 1_000_000
-
 
 def _reviews(spark: SparkSession, data_dir: str):
     return (corpora.reviews_corpus(spark, data_dir),
@@ -107,12 +104,12 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 75,
     postings = D.postings(docs, stop).withColumn("bucket", bucket)
     sketch = (postings.groupBy("category", F.col("bucket").alias("term"))
               .agg(F.count(F.lit(1)).alias("a")))
+    sketch = stored(sketch, "sketch")
     scores = scoring.chi2_scores(scoring.cells(sketch, small_totals(category_totals(docs))))
-    # At most k buckets per category: stored once and broadcast within a
-    # bound, so the postings are filtered where they are produced.
-    chosen = broadcast_if_small(
+    # At most k buckets per category, stored so Spark knows how few they are.
+    chosen = stored(
         selection.top_terms(scores, k).select("category", F.col("term").alias("bucket"), "chi2"),
-        "sketch_selection", MAX_BROADCAST_SELECTION)
+        "sketch_selection")
     terms = (postings.join(chosen.select("category", "bucket"), ["category", "bucket"], "left_semi")
              .select("category", "term", "bucket").distinct()
              .join(chosen, ["category", "bucket"]))

@@ -9,7 +9,7 @@ from termsift.operators import partial, scoring, selection
 from termsift.plans import sql_text as S
 from termsift.plans.presence import cells_from_counts
 from termsift.operators.versions import merge_latest
-from termsift.session import new_work_dir
+from termsift.session import new_work_dir, stored
 from termsift.sources.snapshots import SnapshotTable
 from termsift.sources.stopwords import stopword_set as clean_stopwords
 from termsift.sources.tables import read_table
@@ -50,7 +50,7 @@ def merge_partial_counts(spark: SparkSession, data_dir: str, out: str | None = N
 
 def partial_counts_top_terms(spark: SparkSession, data_dir: str, k: int = 75) -> DataFrame:
     """Reduce side of the main job: best ``k`` chi-square terms from partial counts."""
-    counts = partial.merged_counts(read_table(spark, data_dir, "partial_counts"))
+    counts = stored(partial.merged_counts(read_table(spark, data_dir, "partial_counts")), "counts")
     scores = scoring.chi2_scores(cells_from_counts(counts))
     return selection.top_terms(scores, k).select("category", "term", "chi2",
                                                  F.col("rank").cast("int"))

@@ -5,31 +5,24 @@ reviews (even ``review_id``) as their vocabulary and report, per category of
 the test reviews (odd ``review_id``), how many were classified correctly.
 
 The naive Bayes model is a table of per-term log weights joined to the test
-tokens, so training and scoring are Spark joins and aggregations.  Only the
-per-class constants - one row per category, size-checked - reach each row as a
-literal, which is how every document meets every class without a cross join.
-The logistic model uses Spark ML on sparse presence vectors.
+tokens, so training and scoring are Spark joins and aggregations.  The logistic
+model uses Spark ML on sparse presence vectors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.operators import documents as D
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
 from termsift.plans.presence import presence_top_terms
-from termsift.profiles import DEFAULT_K
-from termsift.session import bounded_rows, spread, stored
+from termsift.session import spread, stored
 from termsift.sources.tables import read_table
 
-# Upper bound on the classes whose constants are shipped to every task, and on
-# the vocabulary the logistic model turns into vector positions (k per class).
-MAX_CLASSES = 10_000
-MAX_VOCABULARY = DEFAULT_K * MAX_CLASSES
 TIE_TOLERANCE = 1e-9
 
 
@@ -54,87 +47,89 @@ def _vocabulary(train: DataFrame, stop) -> DataFrame:
     return presence_top_terms(train.select("text", "category"), stop).select("term").distinct()
 
 
-def _literal_rows(rows: list, columns: list[str]) -> Column:
-    """A literal array of structs from already size-checked rows."""
-    return F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in columns]) for r in rows])
+def _best_class(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``(*keep, cls, s)``: the class with the highest of ``scores``, an array of
+    ``(cls, s)``.  Scores within the tolerance tie, and the smallest class wins."""
+    best = rows.select(*keep, "scores", F.array_max(F.transform("scores", lambda x: x["s"])).alias("s"))
+    tied = F.filter("scores", lambda x: F.abs(x["s"] - F.col("s")) <= F.lit(TIE_TOLERANCE) * F.abs(F.col("s")))
+    return best.select(*keep, F.array_min(F.transform(tied, lambda x: x["cls"])).alias("cls"), "s")
 
 
-def naive_bayes(train: DataFrame, test: DataFrame, stop, id_col: str = "doc") -> DataFrame:
-    """``(category, test_documents, correct)`` of a multinomial naive Bayes model.
+def assign_categories(train: DataFrame, docs: DataFrame, vocabulary: DataFrame, stop) -> DataFrame:
+    """``docs`` without its text, with the category ``assigned`` by multinomial naive Bayes.
+
+    ``train`` holds ``(text, category)``, ``vocabulary`` distinct ``(term)`` rows, and
+    ``docs`` a ``text`` and columns that tell its rows apart.
 
     For class c: prior ``ln(N_c / N)`` and ``P(t|c) = (occ(t, c) + 1) / (S_c + |V|)``
     where ``occ`` counts token occurrences of vocabulary terms in c's training
-    documents and ``S_c`` their sum.  A test document's score for c is
+    documents and ``S_c`` their sum.  A document's score for c is
     ``prior_c + sum over its vocabulary tokens of ln P(t|c)``, which splits into
     ``prior_c - L * ln(S_c + |V|)`` (``L`` its vocabulary tokens) plus
-    ``ln(occ(t, c) + 1)`` over the tokens c has seen.  Scores within 1e-9
-    (relative) of the best tie, and ties go to the smallest category.
-
-    ``id_col`` must tell the test documents apart.
+    ``ln(occ(t, c) + 1)`` over the tokens c has seen.  So a document is scored only
+    for classes that have seen one of its terms.  The best of the others depends on
+    ``L`` alone and is found once per length.  Scores within 1e-9 (relative) of the
+    best tie, and ties go to the smallest category.  Without training documents
+    ``assigned`` is null.
     """
-    vocab = stored(_vocabulary(train, stop), "vocabulary")
-    v_size = vocab.agg(F.count(F.lit(1))).scalar()
-
-    occ = stored(D.postings(train, stop, repeats=True)
-                 .join(vocab, "term", "left_semi")
+    keys = [c for c in docs.columns if c != "text"]
+    vocabulary = stored(vocabulary, "vocabulary")
+    v_size = vocabulary.agg(F.count(F.lit(1))).scalar()
+    occ = stored(D.postings(train, stop, repeats=True).join(vocabulary, "term", "left_semi")
                  .groupBy("category", "term").agg(F.count(F.lit(1)).alias("occ")),
                  "class_term_occurrences")
-    n_c = train.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
+    n_c = stored(train.groupBy("category").agg(F.count(F.lit(1)).alias("n_c")), "class_documents")
     s_c = occ.groupBy("category").agg(F.sum("occ").alias("s_c"))
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    classes = (n_c.join(s_c, "category", "left")
-               .select(F.col("category").alias("cls"),
-                       F.ln(F.col("n_c") / n_train).alias("prior"),
-                       # Without a vocabulary no token is scored and the prior decides.
-                       F.coalesce(F.ln(F.coalesce("s_c", F.lit(0)) + v_size), F.lit(0.0))
-                       .alias("log_denominator")))
-    bounded_rows(classes, MAX_CLASSES, "the classes of the model")
-    constants = _literal_rows(classes.collect(), ["cls", "prior", "log_denominator"])
-
-    weights = occ.select("term", F.col("category").alias("cls"),
-                         F.ln(F.col("occ") + 1.0).alias("w"))
-    by_term = weights.groupBy("term").agg(
-        F.collect_list(F.struct("cls", "w")).alias("entries"))
-    numbered = test.withColumnRenamed(id_col, "doc") if id_col != "doc" else test
-    tokens = (D.postings(numbered, stop, repeats=True, keep=["doc"])
-              .join(vocab, "term", "left_semi"))
-    # Each vocabulary token adds 1 to L (the null class) and w to every class
-    # that has seen the term.
-    contributions = (tokens.join(by_term, "term", "left")
-                     .select("doc", F.explode(F.concat(
-                         F.array(F.struct(F.lit(None).cast("string").alias("cls"),
-                                          F.lit(1.0).alias("w"))),
-                         F.coalesce("entries", F.array().cast(by_term.schema["entries"]
-                                                              .dataType)))).alias("e"))
-                     .select("doc", "e.cls", "e.w"))
-    per_class = contributions.groupBy("doc", "cls").agg(F.sum("w").alias("w"))
-    per_doc = per_class.groupBy("doc").agg(
-        F.coalesce(F.max(F.when(F.col("cls").isNull(), F.col("w"))), F.lit(0.0)).alias("tokens"),
-        F.map_from_entries(F.collect_list(F.when(F.col("cls").isNotNull(),
-                                                 F.struct("cls", "w")))).alias("seen"))
-    scored = numbered.select("doc", "category").join(per_doc, "doc", "left")
-    tokens_l = F.coalesce(F.col("tokens"), F.lit(0.0))
-    seen = F.col("seen")
-
-    def score(c):
-        known = F.when(seen.isNull(), F.lit(0.0)).otherwise(
-            F.coalesce(F.try_element_at(seen, c["cls"]), F.lit(0.0)))
-        return F.struct(c["cls"].alias("cls"),
-                        (c["prior"] - tokens_l * c["log_denominator"] + known).alias("s"))
-
-    # Each step is its own column, so the class scores are computed once per
-    # document rather than again inside the tie filter for every class.
-    scored = scored.select("category", F.transform(constants, score).alias("_scores"))
-    scored = scored.select("category", "_scores",
-                           F.array_max(F.transform("_scores", lambda x: x["s"])).alias("_best"))
-    best = F.col("_best")
-    tied = F.filter("_scores",
-                    lambda x: F.abs(x["s"] - best) <= F.lit(TIE_TOLERANCE) * F.abs(best))
-    assigned = F.array_min(F.transform(tied, lambda x: x["cls"]))
-    return (scored.select("category", assigned.alias("assigned"))
-            .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("test_documents"),
-                 F.count(F.when(F.col("assigned") == F.col("category"), 1)).alias("correct")))
+    classes = stored(n_c.join(s_c, "category", "left").select(
+        F.col("category").alias("cls"), F.ln(F.col("n_c") / n_c.agg(F.sum("n_c")).scalar()).alias("prior"),
+        # Without a vocabulary no token is scored and the prior decides.
+        F.coalesce(F.ln(F.coalesce("s_c", F.lit(0)) + v_size), F.lit(0.0)).alias("per_token")), "class_constants")
+
+    # Each vocabulary token adds 1 to L (the null class) and a weight to every class that has seen it.
+    weights = occ.select("term", F.col("category").alias("cls"), F.ln(F.col("occ") + 1.0).alias("w")).unionByName(
+        vocabulary.select("term", F.lit(None).cast("string").alias("cls"), F.lit(1.0).alias("w")))
+    seen = (D.term_frequencies(docs, stop, keep=keys, outer=True).join(weights, "term", "left")
+            .groupBy(*keys, "cls").agg(F.sum(F.col("tf") * F.col("w")).alias("w"))
+            .join(classes, "cls", "left"))
+    known = F.col("cls").isNotNull()
+    rows = stored(seen.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(~known, F.col("w"))), F.lit(0.0)).alias("tokens"),
+        F.collect_list(F.when(known, F.struct("cls", "prior", "per_token", "w"))).alias("seen")), "class_weights")
+
+    constants = classes.agg(F.collect_list(F.struct("cls", "prior", "per_token"))).scalar()
+    by_length = _best_class(rows.select("tokens").distinct().withColumn("classes", constants).select(
+        "tokens", F.transform("classes", lambda c: F.struct(
+            c["cls"].alias("cls"), (c["prior"] - F.col("tokens") * c["per_token"]).alias("s"))).alias("scores")), ["tokens"])
+    scored = rows.join(by_length, "tokens").select(*keys, F.array_append(
+        F.transform("seen", lambda c: F.struct(
+            c["cls"].alias("cls"), (c["prior"] - F.col("tokens") * c["per_token"] + c["w"]).alias("s"))),
+        F.struct("cls", "s")).alias("scores"))
+    return _best_class(scored, keys).select(*keys, F.col("cls").alias("assigned"))
+
+
+def _accuracy(assigned: DataFrame) -> DataFrame:
+    """``(category, test_documents, correct)`` from each document's own and assigned category."""
+    return assigned.groupBy("category").agg(
+        F.count(F.lit(1)).alias("test_documents"),
+        F.count(F.when(F.col("assigned") == F.col("category"), 1)).alias("correct"))
+
+
+def naive_bayes(train: DataFrame, test: DataFrame, stop) -> DataFrame:
+    """``(category, test_documents, correct)`` of the model on ``test (doc, text, category)``."""
+    return _accuracy(assign_categories(train, test.select("doc", "category", "text"), _vocabulary(train, stop), stop))
+
+
+def label_uncategorised_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for every review that came without one, by naive Bayes on the
+    terms selected from all labelled reviews."""
+    train = corpora.reviews_corpus(spark, data_dir)
+    stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
+    unlabelled = spread(read_table(spark, data_dir, "reviews")
+                        .where(F.col("category").isNull() & F.col("review_text").isNotNull())
+                        .select(F.monotonically_increasing_id().alias("doc"), "review_id", "arrived_at",
+                                F.col("review_text").alias("text"), F.lit(None).cast("string").alias("category")))
+    return assign_categories(train, unlabelled, _vocabulary(train, stop), stop).select(
+        "review_id", "arrived_at", F.col("assigned").alias("predicted_category"))
 
 
 def naive_bayes_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +142,12 @@ def naive_bayes_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression(train: DataFrame, test: DataFrame, stop, reg_param: float = 0.01,
                         max_iter: int = 100) -> DataFrame:
     """``(category, test_documents, correct)`` of a multinomial logistic model on
-    the presence of the selected terms, with L2 regularisation."""
-    vocab = _vocabulary(train, stop)
-    bounded_rows(vocab, MAX_VOCABULARY, "the selected vocabulary")
-    terms = sorted(r.term for r in vocab.collect())
+    the presence of the selected terms, with L2 regularisation.
+
+    Spark ML keeps the model's coefficients, one per class and term, in the
+    driver, so the selected terms (75 per class at most) are held there too.
+    """
+    terms = sorted(r.term for r in _vocabulary(train, stop).collect())
     vectors = CountVectorizerModel.from_vocabulary(terms, inputCol="terms",
                                                    outputCol="features", binary=True)
     labels = StringIndexer(inputCol="category", outputCol="label").fit(train)
@@ -160,10 +157,7 @@ def logistic_regression(train: DataFrame, test: DataFrame, stop, reg_param: floa
     names = F.array(*[F.lit(x) for x in labels.labels])
     predicted = model.transform(vectors.transform(D.with_terms(test, stop)))
     assigned = F.element_at(names, F.col("prediction").cast("int") + 1)
-    return (predicted.select("category", assigned.alias("assigned"))
-            .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("test_documents"),
-                 F.count(F.when(F.col("assigned") == F.col("category"), 1)).alias("correct")))
+    return _accuracy(predicted.select("category", assigned.alias("assigned")))
 
 
 def logistic_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Presence chi-square: the main job and the tables along its way.
 
-The plan is one scan, two shuffles and a top-k:
+The text is read once, and everything else is derived from the stored counts:
 
-    scan -> tokenise in the row -> explode terms
-      == shuffle by (category, term) ==  cell A (partial + final aggregate)
-      == shuffle by term ==              term totals -> cells -> chi2 -> top-k per task
+    scan -> tokenise in the row -> explode terms, plus one null term per document
+      == shuffle by (category, term) ==  counts, stored
+    counts -> cell A, term totals, category totals -> cells -> chi2 -> top-k per task
       == shuffle by category ==          final top-k
-    scan of the label column -> category totals (small; broadcast when it fits)
 """
 
 from __future__ import annotations
@@ -18,19 +17,12 @@ from termsift.operators import counts as C
 from termsift.operators import documents as D
 from termsift.operators import scoring, selection
 from termsift.profiles import DEFAULT_K, DEFAULT_MIN_LENGTH, TEXTBOOK, Profile
-from termsift.session import broadcast_if_small
-
-# Most categories whose totals are broadcast to every task (one row each).
-MAX_BROADCAST_CATEGORIES = 1_000_000
+from termsift.session import stored
 
 
 def presence_counts(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
                     min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
-    """Single-pass ``(category, term, n)`` counts; null term = documents of the category.
-
-    One scan and one aggregation give both counts, which is what a costly
-    source (raw JSON) wants when the counts table is stored.
-    """
+    """Single-pass ``(category, term, n)`` counts; null term = documents of the category."""
     profile = Profile.of(profile)
     return C.single_pass_counts(D.postings_with_documents(docs, stopwords, profile, min_length))
 
@@ -43,31 +35,29 @@ def presence_pairs(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
 
 
 def category_totals(docs: DataFrame) -> DataFrame:
-    """``(category, n_c)``: documents per category, those without terms included.
-
-    Counted from the label column alone, so the text is neither read nor
-    tokenised a second time.
-    """
+    """``(category, n_c)``: documents per category, those without terms included."""
     return docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
 
 
 def small_totals(totals: DataFrame) -> DataFrame:
-    """Category totals stored once and broadcast within a fixed row bound, so
-    the pairs are joined where they are and never re-shuffled by category."""
-    return broadcast_if_small(totals, "category_totals", MAX_BROADCAST_CATEGORIES)
+    """Category totals stored once, so Spark knows their true size when it
+    chooses how to join them."""
+    return stored(totals, "category_totals")
 
 
 def presence_cells(docs: DataFrame, stopwords=None, profile: Profile = TEXTBOOK,
                    min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
-    """Contingency cells of every observed pair."""
-    profile = Profile.of(profile)
-    pairs = presence_pairs(docs, stopwords, profile, min_length)
-    return scoring.cells(pairs, small_totals(category_totals(docs)), profile)
+    """Contingency cells of every observed pair, from one pass over the text."""
+    counts = stored(presence_counts(docs, stopwords, profile, min_length), "counts")
+    return cells_from_counts(counts, profile)
 
 
 def cells_from_counts(counts: DataFrame, profile: Profile = TEXTBOOK) -> DataFrame:
     """Contingency cells from a single-pass counts table ``(category, term, n)``
-    whose null-term rows hold category totals."""
+    whose null-term rows hold category totals.
+
+    The table is read several times, so it should be a stored one.
+    """
     return scoring.cells(C.term_category_counts(counts),
                          small_totals(C.category_counts(counts)), Profile.of(profile))
 

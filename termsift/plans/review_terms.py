@@ -20,14 +20,10 @@ from termsift.plans.presence import (category_totals, presence_cells, presence_c
                                      presence_pairs, presence_scores, presence_top_terms,
                                      small_totals)
 from termsift.profiles import AS_WRITTEN, DEFAULT_K, TEXTBOOK
-from termsift.session import fits, spread, stored
+from termsift.session import spread, stored
 from termsift.sources.tables import read_table
 
 
-# Largest merged dictionary that is broadcast to every task.
-MAX_BROADCAST_TERMS = 1_000_000
-
-
 def _reviews(spark: SparkSession, data_dir: str, label=None):
     docs = corpora.reviews_corpus(spark, data_dir, label)
     return docs, corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
@@ -174,11 +170,7 @@ def dictionary_coverage_by_k(spark: SparkSession, data_dir: str,
     """
     docs, stop = _reviews(spark, data_dir)
     selected = stored(presence_top_terms(docs, stop, max_k), "selection")
-    entry_rank = selected.groupBy("term").agg(F.min("rank").alias("k"))
-    # The dictionary has at most k terms per category; within a fixed bound it
-    # is broadcast, so the postings are joined where they are produced.
-    if fits(entry_rank, MAX_BROADCAST_TERMS):
-        entry_rank = F.broadcast(entry_rank)
+    entry_rank = stored(selected.groupBy("term").agg(F.min("rank").alias("k")), "dictionary")
     # Documents are numbered straight after the scan, before the spread, so a
     # retried task sees the same numbers.
     reviews = read_table(spark, data_dir, "reviews")
@@ -241,6 +233,7 @@ def top_terms_by_product_category(spark: SparkSession, data_dir: str) -> DataFra
     pairs = (presence_pairs(docs, stop).join(catalogue, "category")
              .groupBy(F.col("main_category").alias("category"), "term")
              .agg(F.sum("a").alias("a")))
+    pairs = stored(pairs, "pairs")
     totals = (category_totals(docs).join(catalogue, "category")
               .groupBy(F.col("main_category").alias("category"))
               .agg(F.sum("n_c").alias("n_c")))

@@ -1,4 +1,4 @@
-"""Session-level helpers: work folders, parallelism of small inputs, size checks."""
+"""Session-level helpers: work folders, stored tables, parallelism of small inputs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -60,36 +59,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` and fail when it exceeds ``max_rows``.
-
-    Used before a table is collected into a literal or broadcast, so the size of
-    what reaches every task is proven rather than assumed.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return n
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, name: str, max_rows: int) -> DataFrame:
-    """Store ``df`` once and mark it for broadcast when it has at most
-    ``max_rows`` rows.
-
-    For tables whose size is bounded by something small (one row per
-    category) but which Spark estimates from the scan they come from: the
-    stored copy carries true statistics, the row count is proven before the
-    hint, and beyond the bound Spark picks the join itself.
-    """
-    kept = stored(df, name)
-    return F.broadcast(kept) if fits(kept, max_rows) else kept
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -121,5 +90,4 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-__all__ = ["work_root", "new_work_dir", "stored", "spread", "bounded_rows", "fits", "broadcast_if_small", "exists", "list_dirs", "touch",
-           ]
+__all__ = ["work_root", "new_work_dir", "stored", "spread", "exists", "is_dir", "list_dirs", "touch"]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from termsift.operators import documents as D
 from termsift.plans import corpora, review_terms
-from termsift.plans.presence import presence_cells, presence_scores, presence_top_terms
+from termsift.plans.presence import presence_cells, presence_counts, presence_scores, presence_top_terms
 from tests.oracle import assert_same_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -24,19 +25,29 @@ def reviews(spark, data_root):
             corpora.stopword_list(spark, path, corpora.REVIEW_STOPWORDS))
 
 
-def test_top_terms_plan(spark, data_root):
+def test_top_terms_reads_the_text_once(spark, data_root, reviews):
+    counting = executed_plan(presence_counts(*reviews))
+    assert counting.count("FileScan") == 1
+    assert "ReadSchema: struct<category:string,review_text:string>" in counting
+    # All else comes from the stored counts.
     plan = executed_plan(review_terms.top_terms(spark, f"{data_root}/sf0.01"))
-    assert not any(node in plan for node in PYTHON_NODES)
+    assert "review_text" not in plan
     assert "WindowGroupLimit" in plan
-    # The scans read the text and the label only.
-    assert "ReadSchema: struct<category:string,review_text:string>" in plan
-    assert "review_id" not in plan
+    assert not any(node in plan + counting for node in PYTHON_NODES)
 
 
-def test_category_totals_skip_the_text(spark, data_root):
-    plan = executed_plan(review_terms.category_counts(spark, f"{data_root}/sf0.01"))
-    assert "ReadSchema: struct<category:string,review_text:string>" in plan
-    assert "split(" not in plan
+def test_term_totals_use_no_window(spark, data_root):
+    plan = executed_plan(review_terms.contingency_table(spark, f"{data_root}/sf0.01"))
+    assert "Window" not in plan
+
+
+def test_term_frequency_is_counted_without_a_shuffle(spark):
+    # Made-up texts; the second has no term.
+    docs = spark.createDataFrame([(1, "b a b. B the"), (2, "x"), (3, "aa bb aa")], "doc int, text string")
+    counted = D.term_frequencies(docs, ["the"], min_length=1, keep=["doc"], outer=True)
+    assert "Exchange" not in executed_plan(counted)
+    assert sorted(map(tuple, counted.collect())) == [(1, "a", 1), (1, "b", 3), (2, "x", 1), (3, "aa", 2), (3, "bb", 1)]
+    assert [tuple(r) for r in D.term_frequencies(docs.where("doc = 2"), keep=["doc"], outer=True).collect()] == [(2, None, None)]
 
 
 def test_result_ignores_partitioning(spark, reviews):
@@ -73,21 +84,3 @@ def test_duplicating_the_corpus_doubles_scores(spark, reviews):
             assert twice[key] is None
         else:
             assert twice[key] == pytest.approx(2 * score, rel=1e-9, abs=1e-9)
-
-
-def test_category_totals_are_broadcast_within_the_bound(spark, data_root):
-    plan = executed_plan(review_terms.top_terms(spark, f"{data_root}/sf0.01"))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
-
-
-def test_totals_beyond_the_bound_still_join(spark, reviews):
-    from termsift.operators import scoring
-    from termsift.plans.presence import category_totals, presence_pairs
-    from termsift.session import broadcast_if_small
-    docs, stop = reviews
-    pairs = presence_pairs(docs, stop)
-    unbounded = broadcast_if_small(category_totals(docs), "totals", max_rows=0)
-    got = scoring.chi2_scores(scoring.cells(pairs, unbounded)).collect()
-    want = presence_scores(docs, stop).collect()
-    assert_same_rows(got, want, rel=0.0)
