@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termsift.operators import report as R
 from termsift.operators.documents import corpus
 from termsift.plans import corpora
-from termsift.plans.presence import presence_top_terms
-from termsift.session import new_work_dir, spread, stored
-from termsift.sources import jsonl, sinks
+from termsift.plans.reports import write_presence_report
+from termsift.session import new_work_dir, spread
+from termsift.sources import jsonl
 from termsift.sources.tables import read_table
 
 
@@ -48,9 +46,4 @@ def jsonl_presence_report(spark: SparkSession, data_dir: str, out: str | None =
     ingested = ingest_lines(spark, data_dir, f"{out}/ingest")
     docs = spread(corpus(jsonl.read_accepted(spark, ingested), "review_text", "category"))
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
-    top = stored(presence_top_terms(docs, stop), "selection")
-    report = R.report_lines(top, documents=docs.agg(F.count(F.lit(1))).scalar())
-    report.write.mode("errorifexists").parquet(f"{out}/table")
-    table = spark.read.parquet(f"{out}/table")
-    sinks.write_report_text(table, f"{out}/report")
-    return table
+    return write_presence_report(spark, docs, stop, out)

@@ -168,38 +168,49 @@ def logistic_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_regression(train, test, stop)
 
 
-# DuckDB statement of what naive_bayes_category_model returns, written straight
-# from the model's definition (every test document against every class).
+# DuckDB statements of what the naive Bayes jobs return, written straight from the
+# model's definition (every test document against every class).
 
 _TRAIN_TOP_TERMS = S.presence_top(S.documents(
     "SELECT review_text AS text, category FROM reviews WHERE review_text IS NOT NULL "
     "AND category IS NOT NULL AND review_id % 2 = 0"), corpora.REVIEW_STOPWORDS)
 
-NAIVE_BAYES_CATEGORY_MODEL_SQL = S.with_(
-    S.stopwords(corpora.REVIEW_STOPWORDS),
-    f"v AS (SELECT DISTINCT term FROM ({_TRAIN_TOP_TERMS}) t)",
-    "alld AS (SELECT row_number() OVER () AS doc, review_id % 2 = 0 AS train, review_text AS text, "
-    "category FROM reviews WHERE review_text IS NOT NULL AND category IS NOT NULL)",
-    f"pieces AS (SELECT doc, unnest({S.split('text')}) AS piece FROM alld)",
-    f"vtoks AS (SELECT doc, {S.fold('piece')} AS term FROM pieces WHERE length(piece) >= 2 "
-    f"AND {S.fold('piece')} NOT IN (SELECT word FROM stop) AND {S.fold('piece')} IN "
-    "(SELECT term FROM v))",
-    "occ AS (SELECT d.category, t.term, count(*) AS occ FROM vtoks t JOIN alld d USING (doc) "
-    "WHERE d.train GROUP BY ALL)",
-    "cls AS (SELECT category, count(*) AS n_c FROM alld WHERE train GROUP BY ALL)",
-    "sc AS (SELECT c.category, c.n_c, coalesce(sum(o.occ), 0) AS s_c FROM cls c "
-    "LEFT JOIN occ o USING (category) GROUP BY ALL)",
-    "test AS (SELECT doc, category FROM alld WHERE NOT train)",
-    "tf AS (SELECT doc, term, count(*) AS tf FROM vtoks WHERE doc IN (SELECT doc FROM test) "
-    "GROUP BY ALL)",
-    "scores AS (SELECT t.doc, c.category AS cls, ln(c.n_c / (SELECT sum(n_c) FROM cls)) + "
-    "coalesce(sum(tf.tf * ln((coalesce(o.occ, 0) + 1) / (c.s_c + (SELECT count(*) FROM v)))), 0) "
-    "AS score FROM test t CROSS JOIN sc c LEFT JOIN tf ON tf.doc = t.doc "
-    "LEFT JOIN occ o ON o.category = c.category AND o.term = tf.term "
-    "GROUP BY t.doc, c.category, c.n_c, c.s_c)",
-    "best AS (SELECT doc, max(score) AS best FROM scores GROUP BY doc)",
-    "assigned AS (SELECT s.doc, min(s.cls) AS cls FROM scores s JOIN best b USING (doc) "
-    f"WHERE abs(s.score - b.best) <= {TIE_TOLERANCE} * abs(b.best) GROUP BY s.doc)",
+
+def _assigned_sql(top_terms: str, train: str, where: str) -> str:
+    return S.with_(
+        S.stopwords(corpora.REVIEW_STOPWORDS),
+        f"v AS (SELECT DISTINCT term FROM ({top_terms}) t)",
+        f"alld AS MATERIALIZED (SELECT row_number() OVER () AS doc, {train} AS train, review_text AS text, "
+        f"category, review_id, arrived_at FROM reviews WHERE {where})",
+        f"pieces AS (SELECT doc, unnest({S.split('text')}) AS piece FROM alld)",
+        f"vtoks AS (SELECT doc, {S.fold('piece')} AS term FROM pieces WHERE length(piece) >= 2 "
+        f"AND {S.fold('piece')} NOT IN (SELECT word FROM stop) AND {S.fold('piece')} IN "
+        "(SELECT term FROM v))",
+        "occ AS (SELECT d.category, t.term, count(*) AS occ FROM vtoks t JOIN alld d USING (doc) "
+        "WHERE d.train GROUP BY ALL)",
+        "cls AS (SELECT category, count(*) AS n_c FROM alld WHERE train GROUP BY ALL)",
+        "sc AS (SELECT c.category, c.n_c, coalesce(sum(o.occ), 0) AS s_c FROM cls c "
+        "LEFT JOIN occ o USING (category) GROUP BY ALL)",
+        "test AS (SELECT doc, category, review_id, arrived_at FROM alld WHERE NOT train)",
+        "tf AS (SELECT doc, term, count(*) AS tf FROM vtoks WHERE doc IN (SELECT doc FROM test) "
+        "GROUP BY ALL)",
+        "scores AS (SELECT t.doc, c.category AS cls, ln(c.n_c / (SELECT sum(n_c) FROM cls)) + "
+        "coalesce(sum(tf.tf * ln((coalesce(o.occ, 0) + 1) / (c.s_c + (SELECT count(*) FROM v)))), 0) "
+        "AS score FROM test t CROSS JOIN sc c LEFT JOIN tf ON tf.doc = t.doc "
+        "LEFT JOIN occ o ON o.category = c.category AND o.term = tf.term "
+        "GROUP BY t.doc, c.category, c.n_c, c.s_c)",
+        "best AS (SELECT doc, max(score) AS best FROM scores GROUP BY doc)",
+        "assigned AS (SELECT s.doc, min(s.cls) AS cls FROM scores s JOIN best b USING (doc) "
+        f"WHERE abs(s.score - b.best) <= {TIE_TOLERANCE} * abs(b.best) GROUP BY s.doc)",
+    )
+
+
+NAIVE_BAYES_CATEGORY_MODEL_SQL = _assigned_sql(
+    _TRAIN_TOP_TERMS, "review_id % 2 = 0", "review_text IS NOT NULL AND category IS NOT NULL",
 ) + ("SELECT t.category, count(*)::BIGINT AS test_documents, "
      "count(*) FILTER (WHERE a.cls = t.category)::BIGINT AS correct "
      "FROM test t JOIN assigned a USING (doc) GROUP BY t.category")
+
+LABEL_UNCATEGORISED_REVIEWS_SQL = _assigned_sql(
+    S.presence_top(S.REVIEW_DOCUMENTS, corpora.REVIEW_STOPWORDS), "category IS NOT NULL", "review_text IS NOT NULL",
+) + "SELECT review_id, arrived_at, cls AS predicted_category FROM test LEFT JOIN assigned USING (doc)"

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from termsift.operators import report as R
 from termsift.operators import selection
+from termsift.operators.documents import corpus
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
 from termsift.plans.occurrence import occurrence_ranked
 from termsift.plans.presence import presence_top_terms
 from termsift.profiles import DEFAULT_K, Profile
-from termsift.session import new_work_dir, stored
-from termsift.sources import sinks
+from termsift.session import new_work_dir, spread, stored
+from termsift.sources import jsonl, sinks, stopwords
 from termsift.sources.tables import read_table
 
 
@@ -43,24 +44,36 @@ def _persisted(spark: SparkSession, report: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
+def _some(docs: DataFrame):
+    """Whether there is any document, as a count of at most one row."""
+    return docs.limit(1).agg(F.count(F.lit(1))).scalar()
+
+
+def write_presence_report(spark: SparkSession, docs: DataFrame, stop, out: str, k: int = DEFAULT_K,
+                          profile: str = "textbook") -> DataFrame:
+    """The report of the best ``k`` presence chi-square terms per category of
+    ``docs (text, category)``, written to ``out/report`` as text in line order.
+    Returns ``(line_no, line)``."""
+    top = stored(presence_top_terms(docs, stop, k, Profile.of(profile)), "selection")
+    table = _persisted(spark, R.report_lines(top, documents=_some(docs)), out)
+    sinks.write_report_text(table, f"{out}/report")
+    return table
+
+
 def presence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                     profile: str = "textbook", stopword_list: str = corpora.REVIEW_STOPWORDS,
                     out: str | None = None) -> DataFrame:
-    """Main job: best ``k`` presence chi-square terms per category as a text report.
+    """Main job: the presence report of the reviews.
 
     Reviews are read with a declared schema; rows without text or category are
-    written aside under ``out/set_aside``; the report lines go to ``out/report``
-    as text in line order.  Returns ``(line_no, line)``.
+    written aside under ``out/set_aside``.
     """
     out = out or new_work_dir(spark, "presence_report")
     reviews = read_table(spark, data_dir, "reviews")
     (reviews.where(F.col("review_text").isNull() | F.col("category").isNull())
             .write.mode("errorifexists").parquet(f"{out}/set_aside"))
-    docs, top = _stored_selection(spark, data_dir, k, profile, stopword_list)
-    n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    table = _persisted(spark, R.report_lines(top, documents=n_docs), out)
-    sinks.write_report_text(table, f"{out}/report")
-    return table
+    return write_presence_report(spark, corpora.reviews_corpus(spark, data_dir),
+                                 corpora.stopword_list(spark, data_dir, stopword_list), out, k, profile)
 
 
 def presence_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,34 +81,55 @@ def presence_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence_report(spark, data_dir, profile="as_written")
 
 
-def keyed_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def report_from_files(spark: SparkSession, reviews: str | list[str], stopword_file: str, out: str,
+                      k: int = DEFAULT_K, profile: str = "textbook") -> DataFrame:
+    """Main job over files: JSON-lines files (or folders of them) and a stopword file.
+
+    Reading is strict: one invalid line fails the job, and no report is written.
+    """
+    docs = corpus(jsonl.strict_records(spread(jsonl.read_lines(spark, reviews))), "review_text", "category")
+    stop = stopwords.resolve(stopwords.read_stopword_file(spark, stopword_file))
+    return write_presence_report(spark, docs, stop, out, k, profile)
+
+
+def keyed_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, profile: str = "textbook",
+                 stopword_list: str = corpora.REVIEW_STOPWORDS, out: str | None = None) -> DataFrame:
     """Three-step variant: ``(key, value)`` per category plus the unkeyed dictionary,
     also written as tab-separated lines."""
     out = out or new_work_dir(spark, "keyed_report")
-    _, top = _stored_selection(spark, data_dir)
+    _, top = _stored_selection(spark, data_dir, k, profile, stopword_list)
     table = _persisted(spark, R.keyed_report(top), out)
     sinks.write_report_tsv(table, f"{out}/report")
     return table
 
 
-def occurrence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
-                      out: str | None = None) -> DataFrame:
+def keyed_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed report under the legacy job's semantics."""
+    return keyed_report(spark, data_dir, profile="as_written")
+
+
+def occurrence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, profile: str = "textbook",
+                      stopword_list: str = corpora.REVIEW_STOPWORDS, out: str | None = None) -> DataFrame:
     """Archived job: best ``k`` terms per category by occurrence score as a report,
     each line also written as one JSON string."""
     out = out or new_work_dir(spark, "occurrence_report")
     docs = corpora.reviews_corpus(spark, data_dir)
-    stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
-    top = stored(occurrence_ranked(docs, stop, k), "selection")
-    n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    table = _persisted(spark, R.report_lines(top, "score", documents=n_docs), out)
+    stop = corpora.stopword_list(spark, data_dir, stopword_list)
+    top = stored(occurrence_ranked(docs, stop, k, Profile.of(profile)), "selection")
+    table = _persisted(spark, R.report_lines(top, "score", documents=_some(docs)), out)
     sinks.write_report_json(table, f"{out}/report")
     return table
 
 
+def occurrence_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occurrence report with stopwords removed before case folding."""
+    return occurrence_report(spark, data_dir, profile="as_written")
+
+
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category lines in code-point order, then the dictionary line."""
     docs, top = _stored_selection(spark, data_dir)
-    return R.report_lines(top, documents=docs.agg(F.count(F.lit(1))).scalar())
+    return R.report_lines(top, documents=_some(docs))
 
 
 def category_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +174,22 @@ PRESENCE_REPORT_AS_WRITTEN_SQL = _selection_sql(as_written=True) + S.report()
 
 REPORT_LINES_SQL = PRESENCE_REPORT_SQL
 
-KEYED_REPORT_SQL = (_selection_sql()
-                    + f"SELECT category AS key, {_ITEMS} AS value FROM ranked GROUP BY category "
-                      f"UNION ALL SELECT NULL, {_DICTIONARY} FROM ranked")
+_KEYED = (f"SELECT category AS key, {_ITEMS} AS value FROM ranked GROUP BY category "
+          f"UNION ALL SELECT NULL, {_DICTIONARY} FROM ranked")
+
+KEYED_REPORT_SQL = _selection_sql() + _KEYED
+
+KEYED_REPORT_AS_WRITTEN_SQL = _selection_sql(as_written=True) + _KEYED
+
+
+def _occurrence_sql(tokens: str) -> str:
+    return S.with_(S.stopwords(corpora.REVIEW_STOPWORDS), S.REVIEW_DOCUMENTS, tokens, S.expected(),
+                   S.OCCURRENCE_SCORED, S.ranked("occ", "score")) + S.report(score="score")
+
+
+OCCURRENCE_REPORT_SQL = _occurrence_sql(S.TOKENS)
 
-OCCURRENCE_REPORT_SQL = (
-    S.with_(S.stopwords(corpora.REVIEW_STOPWORDS), S.REVIEW_DOCUMENTS, S.TOKENS, S.expected(),
-            S.OCCURRENCE_SCORED, S.ranked("occ", "score"))
-    + S.report(score="score"))
+OCCURRENCE_REPORT_AS_WRITTEN_SQL = _occurrence_sql(S.AS_WRITTEN_TOKENS)
 
 CATEGORY_LINES_SQL = (_selection_sql()
                       + f"SELECT category, category || ' ' || {_ITEMS} AS line FROM ranked "

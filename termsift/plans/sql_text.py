@@ -81,6 +81,12 @@ TOKENS = (
     f"tokens AS (SELECT doc, category, {fold('piece')} AS term FROM pieces "
     f"WHERE length(piece) >= 2 AND {fold('piece')} NOT IN (SELECT word FROM stop))")
 
+# The same with stopwords removed from the raw pieces, before folding.
+AS_WRITTEN_TOKENS = (
+    pieces(False) + ",\n"
+    f"tokens AS (SELECT doc, category, {fold('piece')} AS term FROM pieces "
+    "WHERE length(piece) >= 2 AND piece NOT IN (SELECT word FROM stop))")
+
 
 def chi2_expression(a="a", b="b", c="c", d="d", n="n") -> str:
     """The statistic with Spark's order of double operations; NULL on a zero denominator."""

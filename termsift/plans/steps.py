@@ -33,7 +33,11 @@ def scan_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(text, category)``: the reviews that are documents, repeats kept."""
+    """``(text, category)``: the reviews that are documents, repeats kept.
+
+    Reviews without a text or category are set aside; a job for which they are
+    an error uses :func:`termsift.operators.documents.strict_corpus`.
+    """
     return corpora.reviews_corpus(spark, data_dir)
 
 

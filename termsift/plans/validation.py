@@ -25,7 +25,7 @@ def normalise_label(label: str | None) -> str | None:
 
 
 @F.pandas_udf(StringType())
-def _normalised(labels: pd.Series) -> pd.Series:
+def normalised_label(labels: pd.Series) -> pd.Series:
     return labels.map(normalise_label)
 
 
@@ -39,7 +39,7 @@ def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = (reviews.where(F.col("category").isNotNull())
                      .groupBy(F.col("category").alias("label"))
                      .agg(F.count(F.lit(1)).alias("rows")))
-    normalised = labels.withColumn("normalised", _normalised("label"))
+    normalised = labels.withColumn("normalised", normalised_label("label"))
     variants = F.count(F.lit(1)).over(Window.partitionBy("normalised"))
     return (normalised.withColumn("_labels", variants).where(F.col("_labels") >= 2)
                       .select("normalised", "label", "rows"))

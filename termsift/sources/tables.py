@@ -87,6 +87,7 @@ PART = T.StructType([
 SCHEMAS = {
     "reviews": REVIEWS,
     "review_lines": REVIEW_LINES,
+    "archive_lines": REVIEW_LINES,
     "products": PRODUCTS,
     "stopword_lines": STOPWORD_LINES,
     "partial_counts": PARTIAL_COUNTS,
