@@ -14,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsift.llm.rows import per_batch
-
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 ENDS = tuple(".!?:;…。！？»”\"')")
