@@ -91,6 +91,28 @@ def test_fluency_prefers_words_in_their_place(spark, odd, none):
     assert masked_model.fluency(none).collect() == []
 
 
+def test_fluency_counts_every_word_on_its_own(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(i * 5000, i * 5000 + 5000))) for i in range(60)] + [(60, "w7 w7")]
+    packed = masked_model.packs(documents(spark, rows).coalesce(2)).withColumn("pack", F.monotonically_increasing_id())
+    counts = {r.n: r["count"] for r in masked_model.vocabulary(packed).groupBy("n").count().collect()}
+    assert counts == {1: 299_999, 3: 1}
+
+
+def test_fluency_knows_the_surroundings_of_rare_words(spark):
+    dice = random.Random(5)
+    names, acts = [f"n{i}" for i in range(3000)], [f"v{i}" for i in range(3000)]  # invented words
+    text = lambda a, b: " ".join(f"the {dice.choice(a)} will {dice.choice(b)} ." for _ in range(20))
+    rows = [(i, text(names, acts)) for i in range(1500)] + [(2000 + i, text(acts, names)) for i in range(20)]
+    found = {r.doc_id: r.per_word for r in masked_model.fluency(documents(spark, rows).coalesce(2)).collect()}
+    assert max(found[2000 + i] for i in range(20)) < min(found[i] for i in range(1500))
+
+
+def test_fluency_learns_from_every_word_once():
+    lengths = [0, 1, 2, 7, 30]
+    times = sum(masked_model.masked(lengths, turn).astype(int) for turn in range(masked_model.ROUNDS))
+    assert times.tolist() == [1] * sum(lengths)
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "text " * 40 + "</p>"
     rows = [(5, "http://a/\r\nX: y", page), (3, None, page), (9, "http://b", page), (1, "http://c", "short"), (2, "http://d", "short"),
