@@ -1,7 +1,12 @@
-"""Known licence texts: full texts of short licences, and notices that name a licence."""
+"""Known licence texts: full texts, standard headers, and notices that name a licence.
+
+Long licences lie as published in ``license_files``, named by SPDX identifier.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # Published texts, without their copyright lines.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -79,7 +84,46 @@ FULL_TEXTS = [("MIT", MIT), ("ISC", ISC), ("0BSD", ZERO_BSD), ("BSD-2-Clause", f
 TITLES = {"MIT": "MIT License", "ISC": "ISC License", "0BSD": "BSD Zero Clause License", "BSD-2-Clause": "BSD 2-Clause License",
           "BSD-3-Clause": "BSD 3-Clause License", "Zlib": "zlib License"}
 
-LICENSES = [*FULL_TEXTS, *((spdx, f"{TITLES[spdx]}\n{text}") for spdx, text in FULL_TEXTS),
+LAST_LINE = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence and is often left out
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Licences of ``license_files``, whole and without what follows their terms."""
+    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+             for file in files("termsift.llm").joinpath("license_files").iterdir() if file.name.endswith(".txt")]
+    return texts + [(spdx, text[:text.index(LAST_LINE) + end]) for spdx, text in texts if LAST_LINE in text for end in (0, len(LAST_LINE))]
+
+
+def gnu_headers(kind: str, version: str, work: str) -> list[str]:
+    """The standard header of a GNU licence: its first paragraph, the first two, and all with either ending."""
+    name = f"GNU {kind}General Public License"
+    grant = f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
+the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+    warranty = f"""This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
+    copy = f"You should have received a copy of the {name} along with this {work}"
+    return [grant, f"{grant}\n{warranty}", f"{grant}\n{warranty}\n{copy}. If not, see <https://www.gnu.org/licenses/>.",
+            f"""{grant}\n{warranty}\n{copy}; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor,
+Boston, MA 02110-1301 USA."""]
+
+
+APACHE_LINE = 'Licensed under the Apache License, Version 2.0 (the "License");'
+APACHE_USE = f"{APACHE_LINE} you may not use this file except in compliance with the License."
+MPL_LINE = "This Source Code Form is subject to the terms of the Mozilla Public"
+HEADERS = [
+    ("Apache-2.0", APACHE_LINE), ("Apache-2.0", APACHE_USE),
+    ("Apache-2.0", f"""{APACHE_USE} You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License."""),
+    ("MPL-2.0", MPL_LINE), ("MPL-2.0", f"{MPL_LINE} License, v. 2.0."),
+    ("MPL-2.0", f"""{MPL_LINE} License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""),
+    *((spdx, header) for spdx, kind, version in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                                 ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))
+      for work in ("program", "library") for header in gnu_headers(kind, version, work))]
+
+LICENSES = [*FULL_TEXTS, *long_texts(), *HEADERS, *((spdx, f"{TITLES[spdx]}\n{text}") for spdx, text in FULL_TEXTS),
             *((spdx, f"Licensed under the {name}") for spdx, names in NAMES.items() for name in names),
             *((spdx, f"SPDX-License-Identifier: {spdx}{suffix}") for spdx in NAMES
               for suffix in (("", "-only", "-or-later") if "GPL" in spdx else ("",))),

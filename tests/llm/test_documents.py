@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import random
 
 import pytest
@@ -25,6 +26,19 @@ def test_license_notices_and_texts(spark, odd, none):
     assert licenses.scan(odd, known).collect() == [] == licenses.scan(none, known).collect()
 
 
+def test_long_licenses_and_standard_headers(spark):
+    known = licenses.known_licenses(spark)
+    folder = pathlib.Path(licenses.__file__).with_name("license_files")
+    texts = {i: (path.stem, path.read_text()) for i, path in enumerate(sorted(folder.glob("*.txt")))}
+    rows = [(i, text) for i, (_, text) in texts.items()]
+    rows += [(100, texts[1][1].split("APPENDIX")[0]), (101, f'{PROSE}\nLicensed under the Apache License, Version 2.0 (the "License");\n{PROSE}'),
+             (102, texts[4][1].split("the exclusion of warranty")[0])]
+    found = {(r.doc_id, r.license_id) for r in licenses.scan(documents(spark, rows), known).where("whole_text or doc_id = 101").collect()}
+    assert found == {(i, name) for i, (name, _) in texts.items()} | {(100, "Apache-2.0"), (101, "Apache-2.0")}
+    header = texts[5][1].split("How to Apply")[1].split("<name of author>\n")[1].split("Also add")[0]
+    assert {r.license_id for r in licenses.scan(documents(spark, [(1, header)]), known).collect()} == {"GPL-3.0"}
+
+
 def test_line_faults():
     assert quality.line_fault(PROSE) is None and quality.line_fault("  ") is None and quality.line_fault("Short title") is None
     for line, fault in {"Home | News | Sport | Contact": "navigation", "a### b$$$ c%%% d&&& e###": "symbols",
