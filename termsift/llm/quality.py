@@ -25,6 +25,7 @@ MOST_SYMBOLS = 0.1    # per word of a line
 MOST_REPEATED = 0.5   # share of a line's words that repeat an earlier word next to them
 MOST_LOST = 0.4       # share of a document's words on removed lines
 LEAST_WORDS = 50
+NOTICE_WORDS = 15     # words of a line per boilerplate phrase; longer lines only mention it
 SHORT_LINE = 12       # words; only longer lines need punctuation
 
 
@@ -47,7 +48,7 @@ def line_fault(line: str) -> str | None:
             return "repetition"
         if n > SHORT_LINE and not line.rstrip().endswith(ENDS) and not any(w.endswith(ENDS) or w[-1] == "," for w in words):
             return "punctuation"
-    if BOILERPLATE.search(line.lower()):
+    if n <= NOTICE_WORDS * len(BOILERPLATE.findall(line.lower())):
         return "boilerplate"
     return None
 

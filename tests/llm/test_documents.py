@@ -39,6 +39,13 @@ def test_long_licenses_and_standard_headers(spark):
     assert {r.license_id for r in licenses.scan(documents(spark, [(1, header)]), known).collect()} == {"GPL-3.0"}
 
 
+def test_a_mention_in_a_long_line_is_no_boilerplate(spark):
+    article = " ".join(f"Sentence{i} has{i} own{i} words{i}, here." for i in range(12)) + " They read the privacy policy."
+    row = quality.clean(documents(spark, [(1, article)])).first()
+    assert row.kept and row.clean_text == article
+    assert quality.line_fault("Read our privacy policy and our terms of service before you use this site.") == "boilerplate"
+
+
 def test_line_faults():
     assert quality.line_fault(PROSE) is None and quality.line_fault("  ") is None and quality.line_fault("Short title") is None
     for line, fault in {"Home | News | Sport | Contact": "navigation", "a### b$$$ c%%% d&&& e###": "symbols",
