@@ -17,9 +17,10 @@ from termsift.plans import corpora
 from termsift.plans.presence import category_totals, presence_top_terms, small_totals
 from termsift.session import stored
 
-# Buckets of the hashed count sketch behind approx_top_terms: memory is bounded
-# by categories x buckets however large the vocabulary grows.
+# Least buckets of the hashed count sketch behind approx_top_terms, and the buckets
+# searched per term wanted: a good term may share its bucket with a common one.
 SKETCH_BUCKETS = 1 << 18
+SEARCHED = 4
 
 
 def _reviews(spark: SparkSession, data_dir: str):
@@ -88,32 +89,33 @@ def frequent_terms_approx(spark: SparkSession, data_dir: str, support: float = 0
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 75,
-                     buckets: int = SKETCH_BUCKETS) -> DataFrame:
-    """Best ``k`` terms per category scored on a hashed count sketch.
-
-    Terms are hashed into ``buckets`` cells and chi-square is computed for
-    (category, bucket) counts, so the aggregation state is bounded by
-    categories x buckets rather than by the vocabulary.  The best ``k`` buckets
-    of each category are then mapped back to the category's terms that fall in
-    them (a semi join on the small selection), ranked by their bucket's score
-    and then by term.  Colliding terms share a score; that is the estimate's
-    error.
+                     buckets: int | None = None) -> DataFrame:
+    """Best ``k`` terms per category among those a hashed count sketch points to.
+
+    Terms are hashed into ``buckets``, by default as many as the vocabulary is
+    estimated to have terms, and chi-square is computed for (category, bucket)
+    counts.  The terms of each category's best buckets are then counted exactly
+    and ranked by their own chi-square.  The scores are exact; a term is missed
+    only where others in its bucket hide it.
     """
     docs, stop = _reviews(spark, data_dir)
-    bucket = F.pmod(F.xxhash64("term"), F.lit(buckets))
-    postings = D.postings(docs, stop).withColumn("bucket", bucket)
+    postings = D.postings(docs, stop)
+    if buckets is None:
+        buckets = max(SKETCH_BUCKETS, postings.agg(F.approx_count_distinct("term")).first()[0])
+    postings = postings.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
     sketch = (postings.groupBy("category", F.col("bucket").alias("term"))
               .agg(F.count(F.lit(1)).alias("a")))
     sketch = stored(sketch, "sketch")
-    scores = scoring.chi2_scores(scoring.cells(sketch, small_totals(category_totals(docs))))
-    # At most k buckets per category, stored so Spark knows how few they are.
-    chosen = stored(
-        selection.top_terms(scores, k).select("category", F.col("term").alias("bucket"), "chi2"),
-        "sketch_selection")
-    terms = (postings.join(chosen.select("category", "bucket"), ["category", "bucket"], "left_semi")
-             .select("category", "term", "bucket").distinct()
-             .join(chosen, ["category", "bucket"]))
-    return selection.top_terms(terms, k).select("category", "term", "chi2",
+    totals = small_totals(category_totals(docs))
+    scores = scoring.chi2_scores(scoring.cells(sketch, totals))
+    # At most SEARCHED * k buckets per category, stored so Spark knows how few they are.
+    chosen = stored(selection.top_terms(scores, SEARCHED * k).select(F.col("term").alias("bucket")).distinct(),
+                    "sketch_selection")
+    # Counted in every category, because a term's score needs its total.
+    pairs = stored(postings.join(chosen, "bucket", "left_semi").groupBy("category", "term")
+                   .agg(F.count(F.lit(1)).alias("a")), "candidates")
+    exact = scoring.chi2_scores(scoring.cells(pairs, totals))
+    return selection.top_terms(exact, k).select("category", "term", "chi2",
                                                 F.col("rank").cast("int"))
 
 

@@ -59,6 +59,14 @@ def test_sketched_top_terms_close_to_exact(spark, tables):
     assert len(pairs & exact) >= 0.9 * len(exact)
 
 
+def test_terms_that_share_a_bucket_keep_their_own_scores(spark, tables):
+    exact = {(r.category, r.term): r.chi2 for r in review_terms.chi2_scores(spark, tables).collect()}
+    best = {(r.category, r.term) for r in review_terms.top_terms(spark, tables).collect()}
+    got = estimates.approx_top_terms(spark, tables, buckets=2048).collect()
+    assert all(abs(r.chi2 - exact[r.category, r.term]) <= 1e-9 * r.chi2 for r in got)
+    assert len({(r.category, r.term) for r in got} & best) >= 0.9 * len(best)
+
+
 def test_full_sample_is_the_exact_selection(spark, tables):
     exact = sorted((r.category, r.term, r.rank)
                    for r in review_terms.top_terms(spark, tables).collect())
