@@ -1,7 +1,7 @@
-"""Jobs over the tables ``documents`` and ``pages``, each taking ``(spark, data_dir)``.
+"""Jobs over the tables ``documents``, ``pages`` and ``embeddings``, each taking ``(spark, data_dir)``.
 
 They call the operators of this package with production parameters and return one row per
-document, page or piece.  Long contents are returned as digests.
+document, page, piece or vector.  Long contents are returned as digests.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsift.llm import (bpe, exact_dedup, languages, licenses, masked_model, packing, quality, simhash,
-                          token_files, warc)
+from termsift.llm import (bpe, clustering, exact_dedup, genetic_packing, languages, licenses, masked_model, packing,
+                          quality, simhash, token_files, warc, whitening)
 from termsift.llm.rows import table, tokenizer_file
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -73,3 +73,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores how well the words of every document fit together."""
     return masked_model.fluency(table(spark, data_dir, "documents"))
+
+
+def fewest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packs all documents whole into as few windows of 2048 tokens as can be found."""
+    return genetic_packing.pack(table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened principal components of all embeddings, in steps of 1/64."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"), components=32, scale=64, offset=1_000_000)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorts all embeddings of 64 entries into 16 clusters in three exact rounds."""
+    return clustering.cluster(table(spark, data_dir, "embeddings"), k=16, rounds=3, length=64, scale=64, seed=1)
