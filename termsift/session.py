@@ -59,35 +59,62 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _located(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
+    fs, hpath = _located(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if bool(s.isDirectory()) == folders)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    return _names(spark, path, folders=True)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    return _names(spark, path, folders=False)
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     fs.create(hpath, True).close()
 
 
-__all__ = ["work_root", "new_work_dir", "stored", "spread", "exists", "is_dir", "list_dirs", "touch"]
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, replacing an earlier one."""
+    fs, hpath = _located(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A short text file as a whole."""
+    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    fs, hpath = _located(spark, path)
+    fs.delete(hpath, True)
+
+
+__all__ = ["work_root", "new_work_dir", "stored", "spread", "exists", "is_dir", "list_dirs", "list_files", "touch",
+           "write_text", "read_text", "delete_own"]

@@ -18,20 +18,13 @@ COUNT_KEYS = ["category", "term"]
 
 
 def _upsert(base: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``base`` with the rows of ``updates`` replacing those of equal ``keys``."""
+    """``base`` with the rows of ``updates`` replacing those of equal ``keys``, where null equals null."""
     if base is None:
         return updates
-    return base.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-
-def _null_safe_upsert(base: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """:func:`_upsert` on ``(category, term)`` where a null term is a key of its own."""
-    if base is None:
-        return updates
-    keys = updates.select(F.col("category").alias("_c"), F.col("term").alias("_t"))
-    kept = base.join(keys, (base["category"] == keys["_c"]) & base["term"].eqNullSafe(keys["_t"]),
-                     "left_anti")
-    return kept.unionByName(updates)
+    same = F.lit(True)
+    for k in keys:
+        same = same & base[k].eqNullSafe(updates[k])
+    return base.join(updates, same, "left_anti").unionByName(updates)
 
 
 def _review_documents(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
@@ -58,10 +51,11 @@ def keep_term_category_counts(docs: DataFrame, stopwords, out: str,
 
 def upsert_counts(store: SnapshotTable, updates: DataFrame, batch_id: int) -> None:
     """Replace the stored counts of the pairs in ``updates`` (new totals) as
-    snapshot ``batch_id + 1``; a replayed batch rewrites the same snapshot."""
-    staged = runner.staged(store, updates, batch_id)
-    store.commit({"data": _upsert(runner.previous(store, batch_id), staged, COUNT_KEYS)},
-                 batch_id + 1)
+    snapshot ``batch_id + 1``; a replayed batch changes nothing."""
+    version = batch_id + 1
+    if not store.is_committed(version):
+        store.merge(version, "data", updates, COUNT_KEYS, lambda base, new: _upsert(base, new, COUNT_KEYS))
+        store.mark(version)
 
 
 def streaming_term_category_counts(spark: SparkSession, data_dir: str,
@@ -93,20 +87,25 @@ def keep_top_terms(docs: DataFrame, stopwords, out: str, k: int = DEFAULT_K,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        updates = runner.staged(store, batch, batch_id)
-        merged = store.write_part(version, "counts",
-                                  _null_safe_upsert(runner.previous(store, batch_id, "counts"),
-                                                    updates))
-        totals = store.write_part(version, "totals", C.category_counts(merged))
-        scores = scoring.chi2_scores(scoring.cells(C.term_category_counts(merged), totals))
-        top = selection.top_terms(scores, k).select("category", "term", "chi2",
-                                                    F.col("rank").cast("int"))
-        store.write_part(version, "data", top)
-        store.mark(version)
+        if not store.is_committed(version):
+            merged = store.merge(version, "counts", batch, COUNT_KEYS, lambda base, new: _upsert(base, new, COUNT_KEYS))
+            write_selection(store, version, merged, k)
+            store.mark(version)
 
     return runner.start(counts, on_batch, f"{out}/checkpoint", "update", available_now)
 
 
+def write_selection(store: SnapshotTable, version: int, counts: DataFrame | None, k: int) -> None:
+    """Write the best ``k`` terms per category of single-pass ``counts (category, term, n)``."""
+    if counts is None:
+        top = store.spark.createDataFrame([], "category string, term string, chi2 double, rank int")
+    else:
+        totals = store.write_part(version, "totals", C.category_counts(counts))
+        scores = scoring.chi2_scores(scoring.cells(C.term_category_counts(counts), totals))
+        top = selection.top_terms(scores, k).select("category", "term", "chi2", F.col("rank").cast("int"))
+    store.write_part(version, "data", top)
+
+
 def streaming_top_terms(spark: SparkSession, data_dir: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The best 75 presence chi-square terms per category, maintained as reviews arrive."""
@@ -130,12 +129,12 @@ def keep_merged_partial_counts(rows: DataFrame, out: str, available_now: bool =
 
 def add_partial_counts(store: SnapshotTable, rows: DataFrame, batch_id: int) -> None:
     """Add partial count rows to the counts stored before ``batch_id``, as
-    snapshot ``batch_id + 1``; a replayed batch rewrites the same snapshot, so
-    its rows are added once."""
-    added = partial.merged_counts(rows)
-    base = runner.previous(store, batch_id)
-    total = added if base is None else partial.merged_counts(base.unionByName(added))
-    store.commit({"data": total}, batch_id + 1)
+    snapshot ``batch_id + 1``; a replayed batch changes nothing, so its rows are added once."""
+    version = batch_id + 1
+    if not store.is_committed(version):
+        store.merge(version, "data", partial.merged_counts(rows), COUNT_KEYS,
+                    lambda base, new: new if base is None else partial.merged_counts(base.unionByName(new)))
+        store.mark(version)
 
 
 def streaming_partial_counts_merge(spark: SparkSession, data_dir: str, out: str | None = None,

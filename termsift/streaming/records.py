@@ -20,8 +20,9 @@ def keep_latest_versions(rows: DataFrame, out: str, key: str = "review_id",
     store = SnapshotTable(rows.sparkSession, f"{out}/table")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_latest(runner.previous(store, batch_id), batch, key, order)
-        store.commit({"data": merged}, batch_id + 1)
+        if not store.is_committed(batch_id + 1):
+            store.merge(batch_id + 1, "data", batch, [key], lambda base, new: merge_latest(base, new, key, order))
+            store.mark(batch_id + 1)
 
     return runner.start(rows, on_batch, f"{out}/checkpoint", "append", available_now)
 

@@ -53,21 +53,6 @@ def run_to_end(stream: DataFrame, on_batch: BatchFunction, checkpoint: str,
     start(stream, on_batch, checkpoint, output_mode).awaitTermination()
 
 
-def staged(store: SnapshotTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Write the micro-batch output once, as a part of the batch's snapshot.
-
-    The output of a stateful stream must not be evaluated twice, and every
-    later step reads this stored copy.
-    """
-    return store.write_part(batch_id + 1, "batch", batch)
-
-
-def previous(store: SnapshotTable, batch_id: int, part: str = "data") -> DataFrame | None:
-    """The committed state before ``batch_id``: replays see the same base."""
-    version = store.latest(before=batch_id + 1)
-    return None if version is None else store.read(part, version)
-
-
 def result(store: SnapshotTable, part: str, empty_schema) -> DataFrame:
     """The latest committed ``part``, or an empty table of ``empty_schema``."""
     found = store.read(part)

@@ -3,6 +3,7 @@ landed so far, and a restart from the checkpoint counts every row once."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -21,7 +22,7 @@ from termsift.sources.snapshots import SnapshotTable
 from termsift.sources.tables import read_table
 from termsift.streaming import counts as SC
 from termsift.streaming import records as SR
-from termsift.streaming import runner
+from termsift.streaming import revisions, runner
 from tests.oracle import assert_same_rows
 
 
@@ -167,3 +168,59 @@ def test_replayed_count_updates_are_idempotent(spark, small, scratch_dir):
     SC.upsert_counts(store, totals_all, 1)
     SC.upsert_counts(store, totals_all, 1)
     assert_same_rows(store.read("data").collect(), totals_all.collect())
+
+
+def files_under(folder: str) -> dict[str, float]:
+    return {path: os.path.getmtime(path) for path in glob.glob(f"{folder}/**", recursive=True) if os.path.isfile(path)}
+
+
+def test_one_key_rewrites_one_bucket_and_a_replay_nothing(spark, scratch_dir):
+    store = SnapshotTable(spark, f"{scratch_dir}/counts")
+    many = spark.createDataFrame([("a", f"t{i}", 1) for i in range(200)], "category string, term string, a long")
+    SC.upsert_counts(store, many, 0)
+    SC.upsert_counts(store, many.where("term = 't7'").withColumn("a", F.lit(9).cast("long")), 1)
+    assert len(glob.glob(f"{scratch_dir}/counts/v=000000000002/data/_bucket=*")) == 1
+    assert store.read().where("a = 9").count() == 1 and store.read().count() == 200
+    before = files_under(scratch_dir)
+    SC.upsert_counts(store, many.limit(3), 1)
+    assert files_under(scratch_dir) == before
+
+
+def test_only_two_snapshots_are_kept(spark, scratch_dir):
+    store = SnapshotTable(spark, f"{scratch_dir}/counts", buckets=1)
+    for i in range(5):
+        SC.upsert_counts(store, spark.createDataFrame([("a", "t", i)], "category string, term string, a long"), i)
+    assert [r.a for r in store.read().collect()] == [4] and [r.a for r in store.read(version=4).collect()] == [3]
+    assert len(glob.glob(f"{scratch_dir}/counts/v=*/data/_bucket=*/*.parquet")) == 2
+
+
+def test_revisions_replace_what_older_versions_counted(spark, scratch_dir):
+    # Made-up reviews: revisions arrive in any order, change category, lose their text, or repeat.
+    day = lambda n: dt.datetime(2020, 1, n)
+    batches = [
+        [(1, day(1), "good strong cable", "audio"), (2, day(2), "bad cable", "video"), (3, day(1), "fine lens", "video")],
+        [(1, day(3), "weak cable", "video"), (2, day(1), "older version, ignored", "audio"), (4, day(1), "strong sound", "audio")],
+        [(3, day(2), None, "video"), (4, day(1), "strong sound", "audio"), (1, day(2), "between", "audio")],
+        [(4, day(5), "now silent", None), (5, day(1), "sound good", "audio"), (5, day(2), "sound bad", "audio")],
+    ]
+    columns = "review_id long, arrived_at timestamp, review_text string, category string"
+    store, seen = SnapshotTable(spark, f"{scratch_dir}/table"), []
+    for i, rows in enumerate(batches):
+        seen += rows
+        revisions.apply_revisions(store, spark.createDataFrame(rows, columns), i, ["the"])
+        revisions.apply_revisions(store, spark.createDataFrame(rows, columns), i, ["the"])
+        latest = latest_versions(spark.createDataFrame(seen, columns))
+        assert_same_rows(store.read().collect(), presence_top_terms(D.corpus(latest, "review_text", "category"), ["the"]).collect())
+
+
+def test_revised_stream_equals_the_batch_job_after_every_run(spark, small, scratch_dir):
+    reviews = read_table(spark, small, "reviews")
+    stop = corpora.stopword_list(spark, small, corpora.REVIEW_STOPWORDS)
+    landing, out, seen = f"{scratch_dir}/in", f"{scratch_dir}/out", None
+    for i, piece in enumerate(reviews.randomSplit([1.0, 1.0, 1.0], seed=4)):
+        land(piece, landing, f"part-{i}.parquet")
+        piece = spark.read.parquet(f"{landing}/part-{i}.parquet")
+        seen = piece if seen is None else seen.unionByName(piece)
+        revisions.keep_top_terms_with_revisions(runner.read_stream_files(spark, landing, "reviews"), stop, out).awaitTermination()
+        want = presence_top_terms(D.corpus(latest_versions(seen), "review_text", "category"), stop)
+        assert_same_rows(SnapshotTable(spark, f"{out}/table").read().collect(), want.collect())
