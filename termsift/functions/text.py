@@ -78,12 +78,7 @@ def presence_terms(
     pieces = raw_tokens(text, profile)
     if profile.fold_first:
         terms = folded(long_enough(pieces, min_length))
-        if not stopwords:
-            return F.array_distinct(terms)
-        # array_except both drops the stopwords and keeps each term once, in
-        # generated code rather than a per-element lambda.
-        words = F.array(*[F.lit(w) for w in sorted(set(stopwords))])
-        return F.array_except(terms, words)
+        return F.array_distinct(without(terms, stopwords))
     kept = without(F.array_distinct(pieces), stopwords)
     return folded(long_enough(kept, min_length))
 

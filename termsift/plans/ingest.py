@@ -12,8 +12,8 @@ from termsift.sources import jsonl
 from termsift.sources.tables import read_table
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "review_lines"))
+def _lines(spark: SparkSession, data_dir: str, table: str = "review_lines") -> DataFrame:
+    return spread(read_table(spark, data_dir, table))
 
 
 def ingest_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
@@ -34,10 +34,10 @@ def quarantined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return jsonl.read_quarantined(spark, ingest_lines(spark, data_dir))
 
 
-def scan_jsonl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_jsonl_strict(spark: SparkSession, data_dir: str, table: str = "archive_lines") -> DataFrame:
     """``(review_text, category)`` as the legacy job reads them: any bad line
     fails the whole read."""
-    return jsonl.strict_records(_lines(spark, data_dir))
+    return jsonl.strict_records(_lines(spark, data_dir, table))
 
 
 def jsonl_presence_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -47,3 +47,8 @@ def jsonl_presence_report(spark: SparkSession, data_dir: str, out: str | None =
     docs = spread(corpus(jsonl.read_accepted(spark, ingested), "review_text", "category"))
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
     return write_presence_report(spark, docs, stop, out)
+
+
+# DuckDB statement of the strict read.  Every archived line is one object with string fields.
+SCAN_JSONL_STRICT_SQL = ("SELECT line->>'$.reviewText' AS review_text, line->>'$.category' AS category FROM archive_lines "
+                         "WHERE trim(line, ' \t\r') <> ''")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termsift.operators import report as R
 from termsift.operators import selection
-from termsift.operators.documents import corpus
+from termsift.operators.documents import strict_corpus
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
 from termsift.plans.occurrence import occurrence_ranked
@@ -44,7 +44,7 @@ def _persisted(spark: SparkSession, report: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
-def _some(docs: DataFrame):
+def some(docs: DataFrame):
     """Whether there is any document, as a count of at most one row."""
     return docs.limit(1).agg(F.count(F.lit(1))).scalar()
 
@@ -55,7 +55,7 @@ def write_presence_report(spark: SparkSession, docs: DataFrame, stop, out: str,
     ``docs (text, category)``, written to ``out/report`` as text in line order.
     Returns ``(line_no, line)``."""
     top = stored(presence_top_terms(docs, stop, k, Profile.of(profile)), "selection")
-    table = _persisted(spark, R.report_lines(top, documents=_some(docs)), out)
+    table = _persisted(spark, R.report_lines(top, documents=some(docs)), out)
     sinks.write_report_text(table, f"{out}/report")
     return table
 
@@ -87,7 +87,7 @@ def report_from_files(spark: SparkSession, reviews: str | list[str], stopword_fi
 
     Reading is strict: one invalid line fails the job, and no report is written.
     """
-    docs = corpus(jsonl.strict_records(spread(jsonl.read_lines(spark, reviews))), "review_text", "category")
+    docs = strict_corpus(jsonl.strict_records(spread(jsonl.read_lines(spark, reviews))), "review_text", "category")
     stop = stopwords.resolve(stopwords.read_stopword_file(spark, stopword_file))
     return write_presence_report(spark, docs, stop, out, k, profile)
 
@@ -116,7 +116,7 @@ def occurrence_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, pr
     docs = corpora.reviews_corpus(spark, data_dir)
     stop = corpora.stopword_list(spark, data_dir, stopword_list)
     top = stored(occurrence_ranked(docs, stop, k, Profile.of(profile)), "selection")
-    table = _persisted(spark, R.report_lines(top, "score", documents=_some(docs)), out)
+    table = _persisted(spark, R.report_lines(top, "score", documents=some(docs)), out)
     sinks.write_report_json(table, f"{out}/report")
     return table
 
@@ -129,7 +129,7 @@ def occurrence_report_as_written(spark: SparkSession, data_dir: str) -> DataFram
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category lines in code-point order, then the dictionary line."""
     docs, top = _stored_selection(spark, data_dir)
-    return R.report_lines(top, documents=_some(docs))
+    return R.report_lines(top, documents=some(docs))
 
 
 def category_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from termsift.operators import report as R
 from termsift.plans import corpora, reports
 from termsift.plans import sql_text as S
 from termsift.plans.occurrence import occurrence_ranked
-from termsift.plans.presence import (category_totals, presence_pairs, presence_top_terms,
-                                     small_totals)
+from termsift.plans.presence import presence_cells, presence_top_terms
 from termsift.profiles import TEXTBOOK
 from termsift.session import new_work_dir, spread, stored
 from termsift.sources import sinks
@@ -58,9 +57,8 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, tokens)``: raw tokens minus the ``minimal`` stopwords by exact,
     case-sensitive match, once each, sorted by code point."""
     stop = corpora.stopword_list(spark, data_dir, corpora.SHARED_STOPWORDS)
-    words = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
     return _document_tokens(spark, data_dir).select(
-        "doc_id", F.sort_array(F.array_except("tokens", words)).alias("tokens"))
+        "doc_id", F.sort_array(F.array_distinct(T.without(F.col("tokens"), stop))).alias("tokens"))
 
 
 def filter_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,30 +73,25 @@ def fold_case(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", T.folded(F.col("tokens")).alias("tokens"))
 
 
-def _review_pairs(spark: SparkSession, data_dir: str):
+def _review_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every pair, with its totals joined from counts that one read of the text gave."""
     docs = corpora.reviews_corpus(spark, data_dir)
-    stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
-    return docs, presence_pairs(docs, stop)
+    return presence_cells(docs, corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS))
 
 
 def attach_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(category, term, a, n_t)``: each pair with the documents holding its term."""
-    _, pairs = _review_pairs(spark, data_dir)
-    return pairs.withColumn("n_t", F.sum("a").over(Window.partitionBy("term")))
+    return _review_cells(spark, data_dir).select("category", "term", "a", (F.col("a") + F.col("b")).alias("n_t"))
 
 
 def attach_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(category, term, a, n_c)``: each pair with its category's documents."""
-    docs, pairs = _review_pairs(spark, data_dir)
-    totals = small_totals(category_totals(docs))
-    return pairs.join(totals, "category").select("category", "term", "a", "n_c")
+    return _review_cells(spark, data_dir).select("category", "term", "a", (F.col("a") + F.col("c")).alias("n_c"))
 
 
 def attach_corpus_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(category, term, a, n)``: each pair with all documents of the corpus."""
-    docs, pairs = _review_pairs(spark, data_dir)
-    n = docs.agg(F.count(F.lit(1))).scalar()
-    return pairs.select("category", "term", "a", n.alias("n"))
+    return _review_cells(spark, data_dir).select("category", "term", "a", "n")
 
 
 def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +107,7 @@ def sink_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpora.reviews_corpus(spark, data_dir)
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
     top = stored(presence_top_terms(docs, stop), "selection")
-    report = R.report_lines(top, documents=docs.agg(F.count(F.lit(1))).scalar())
+    report = R.report_lines(top, documents=reports.some(docs))
     sinks.write_report_text(report, out)
     return _numbered_text(spark, out)
 
@@ -142,7 +135,7 @@ def sink_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpora.reviews_corpus(spark, data_dir)
     stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
     top = stored(occurrence_ranked(docs, stop), "selection")
-    report = R.report_lines(top, "score", documents=docs.agg(F.count(F.lit(1))).scalar())
+    report = R.report_lines(top, "score", documents=reports.some(docs))
     sinks.write_report_json(report, out)
     lines = _numbered_text(spark, out)
     return lines.select("line_no", F.from_json(F.concat(F.lit("["), "line", F.lit("]")),
