@@ -20,7 +20,12 @@ ENDS = tuple(".!?:;…。！？»”\"')")
 # Phrases that mark notices of a site rather than text, compared in lower case.
 BOILERPLATE = re.compile(r"all rights reserved|accept (?:all )?cookies|use of cookies|enable javascript|javascript is disabled|"
                          r"privacy policy|terms of (?:use|service)|subscribe to our newsletter|click here to|lorem ipsum|"
-                         r"sign in to your account|powered by wordpress")
+                         r"sign in to your account|powered by wordpress|(?:copyright|\(c\)|©) *(?:\(c\)|©)? *\d{4}\b|"
+                         r"alle rechte vorbehalten|tous droits r[ée]serv[ée]s|todos los derechos reservados|tutti i diritti riservati")
+# Words that menus are made of, and signs that stand between their items.
+MENU = frozenset("home about contact products services news blog shop login logout register search menu help faq sitemap archive "
+                 "previous next back forward startseite kontakt impressum suche accueil recherche inicio contacto buscar".split())
+BETWEEN_ITEMS = frozenset("/ | > » › • · ← → « ‹ <".split())
 MOST_SYMBOLS = 0.1    # per word of a line
 MOST_REPEATED = 0.5   # share of a line's words that repeat an earlier word next to them
 MOST_LOST = 0.4       # share of a document's words on removed lines
@@ -37,7 +42,9 @@ def line_fault(line: str) -> str | None:
     if not n:
         return None
     bars = line.count("|") + line.count("»") + line.count(" > ")
-    if bars and 4 * bars >= n:
+    items = [w.lower() for w in words if w not in BETWEEN_ITEMS] if n <= SHORT_LINE else []
+    # A menu needs two of its words, so that a heading such as "Contact" stays.
+    if (bars and 4 * bars >= n) or (sum(map(MENU.__contains__, items)) >= max(2, 0.6 * len(items)) and not line.rstrip().endswith(ENDS)):
         return "navigation"
     if sum(map(line.count, SYMBOLS)) > MOST_SYMBOLS * n + 1:
         return "symbols"
@@ -82,7 +89,7 @@ def judge(text: str | None) -> tuple:
         if fault is None:
             kept.append(line)
         else:
-            lost += len(line.split())
+            lost += len(line.encode().split())  # as n counts them
             faults += 1
     failed = n < LEAST_WORDS or 100 * again > 50 * n
     return (n, len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)), duplicates, again, failed,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,33 @@ def test_long_licenses_and_standard_headers(spark):
     assert {r.license_id for r in licenses.scan(documents(spark, [(1, header)]), known).collect()} == {"GPL-3.0"}
 
 
+def test_line_breaks_do_not_hide_a_license(spark):
+    known = licenses.known_licenses(spark)
+    texts = {path.stem: path.read_text() for path in pathlib.Path(licenses.__file__).with_name("license_files").glob("*.txt")}
+    wrapped = [(name, shape(text)) for name, text in texts.items() for shape in (
+        lambda t: textwrap.fill(t, 60), lambda t: textwrap.fill(t, 79), lambda t: " ".join(t.split()),
+        lambda t: "\n\n".join(" ".join(p.split()) for p in t.split("\n\n")))]
+    wrapped += [("MIT", f"Copyright (c) 2020 Some Body {' '.join(MIT.split())}"), ("MIT", textwrap.fill(f"© 2020 Some Body\n{MIT}", 500))]
+    changed = [(name, text.replace(" any ", " no ", 1)) for name, text in wrapped]
+    found = licenses.scan(documents(spark, list(enumerate(text for _, text in wrapped + changed))), known).where("whole_text")
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(wrapped)]
+
+
+def test_menus_and_notices_of_a_site_are_removed():
+    for line in ("Home About Contact Products News Login Register", "Home / News / Sport / Contact", "← Previous   Next →",
+                 "Copyright 2020 Example Inc.", "Alle Rechte vorbehalten."):
+        assert quality.line_fault(line)
+    for line in ("Contact", "We went home.", "About the next shop in town", "The copyright of 2020 is theirs."):
+        assert quality.line_fault(line) is None
+
+
+def test_lost_words_are_counted_like_all_words(spark):
+    prose = "\n".join(f"Sentence{i} has{i} own{i} words{i}, here." for i in range(12))
+    menu = "Home | News |\u00a0" + "\u00a0".join("|" * 29)  # no-break spaces keep words together
+    row = quality.clean(documents(spark, [(1, f"{prose}\n{menu}")])).first()
+    assert row.kept and row.n_removed_words == len(menu.encode().split()) and row.n_words == 60 + row.n_removed_words
+
+
 def test_a_mention_in_a_long_line_is_no_boilerplate(spark):
     article = " ".join(f"Sentence{i} has{i} own{i} words{i}, here." for i in range(12)) + " They read the privacy policy."
     row = quality.clean(documents(spark, [(1, article)])).first()
@@ -176,3 +204,11 @@ def test_pipeline_keeps_one_of_each_text(spark, scratch_dir):
     rows = clean + [(100, clean[0][1]), (101, clean[1][1].replace(" ", "  ")), (102, "### " * 90), (103, None)]
     documents(spark, rows).write.parquet(f"{scratch_dir}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).select("doc_id").collect()} == {*range(60)} - {1} | {101}
+
+
+def test_a_table_delivered_twice_gives_each_text_once(spark, scratch_dir):
+    distinct = lambda i: " ".join(f"word{i}x{j}" for j in range(60)) + "."
+    docs = documents(spark, [(i, distinct(i)) for i in range(20)] + [(50, distinct(3)), (None, distinct(99))])
+    once = corpus_pipeline.distinct_texts(spark, docs, scratch_dir).collect()
+    twice = corpus_pipeline.distinct_texts(spark, docs.unionByName(docs), scratch_dir).collect()
+    assert sorted(map(str, once)) == sorted(map(str, twice)) and len(once) == 21
