@@ -18,7 +18,8 @@ LEAST_SHARE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters, and those where no language has half of the text."""
+    """Drops documents without letters, null and empty ones included, and those where no language
+    has half of the text.  Repeated rows are judged alike."""
     short_batches(spark)
     found = languages.identify(docs.select("doc_id", "text", "lang", "source", "n_chars"), languages.train(docs))
     return found.where((F.col("lang_pred") != languages.NO_LANGUAGE) & (F.col("score") >= LEAST_SHARE)).select(
@@ -26,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes bad lines, and documents that fail the basic measures or lose too much."""
+    """Removes bad lines, and documents that fail the basic measures (null and empty ones do) or lose too much."""
     short_batches(spark)
     cleaned = quality.clean(docs).where("kept")
     return cleaned.select("doc_id", F.col("clean_text").alias("text"), "lang", "source",
@@ -34,28 +35,34 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group with equal text.
+    """Keeps one document of each group with equal text, and one row of each document.
 
-    Only the ids of the others are joined to the texts, so the texts are not shuffled while
-    Spark can broadcast these.  Rows that share a doc_id, or have none, stay or go together.
+    Only ids are joined to the texts, so the texts are not shuffled while Spark can broadcast
+    these.  Rows that share a doc_id, or have none, stay or go together if their texts differ, and
+    become one row, the longest, if they are equal but for white space.
     """
     short_batches(spark)
     marked = exact_dedup.mark_duplicates(docs.select("doc_id", "text"))
-    dropped = stored(marked.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.max("kept").alias("kept")).where("NOT kept")
-                     .select("dropped_id"), "exact-duplicates")
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti").select(
-        "doc_id", "text", "lang", "source", "n_chars")
+    ids = stored(marked.groupBy(F.col("doc_id").alias("id")).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+                 .where("NOT kept OR rows > 1"), "exact-duplicates")
+    same, columns = F.col("doc_id").eqNullSafe(F.col("id")), ["doc_id", "text", "lang", "source", "n_chars"]
+    single = docs.join(ids, same, "left_anti").select(columns)
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", "")
+    repeated = docs.join(ids.where("kept"), same, "left_semi").groupBy("doc_id", F.sha2(text, 256)).agg(
+        F.max_by(F.struct(columns), F.struct(F.length("text"), "text")).alias("row"))
+    return single.unionByName(repeated.select("row.*"))
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest doc_id, of each group of near duplicates."""
+    """Keeps one document, that with the smallest doc_id, of each group of near duplicates.  Documents
+    without words are near duplicates of each other, and those without a doc_id stay."""
     short_batches(spark)
     dropped = stored(simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select("doc_id", "text", "lang", "source", "n_chars")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts and packs the documents into windows of 2048 tokens."""
+    """Cuts and packs the documents into windows of 2048 tokens.  A null or empty text is one token."""
     short_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
