@@ -18,10 +18,12 @@ after removing edge spaces, tabs and carriage returns are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termsift import session
+
 # The record schema: (output column, JSON key, type).  Other keys are ignored.
 RECORD_FIELDS = (
     ("review_text", "reviewText", "string"),
@@ -80,14 +82,16 @@ def cleaned_line(line: Column) -> Column:
     return F.regexp_replace(line, r"^[ \t\r]+|[ \t\r]+$", "")
 
 
-def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def classify(lines: DataFrame, line_col: str = "line", keep_blank: bool = False) -> DataFrame:
     """Add ``items`` (the line's objects as variants) and ``reason`` (null when
-    accepted); blank lines are dropped.
+    accepted); blank lines are dropped, or kept with null ``items`` and ``reason``.
 
     Sets the session to accept repeated keys."""
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = cleaned_line(F.col(line_col))
-    parsed = lines.withColumn("_text", text).where(F.col("_text") != "")
+    parsed = lines.withColumn("_text", text)
+    if not keep_blank:
+        parsed = parsed.where(F.col("_text") != "")
     # As the only element of an array, so anything after the value is an error too.
     whole = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))).cast("array<variant>")
     quoted = F.try_parse_json(F.regexp_replace("_text", STRING_OR_NUMBER, '"$1$2"'))
@@ -99,7 +103,8 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "items", lambda x: _kind(x).startswith("OBJECT"))
     has_text = F.forall("items", lambda x: _text_like(F.try_variant_get(x, "$.reviewText", "variant")))
     has_category = F.forall("items", lambda x: _text_like(F.try_variant_get(x, "$.category", "variant")))
-    reason = (F.when(F.col("_v").isNull(), "malformed")
+    reason = (F.when(F.col("_text") == "", F.lit(None))
+               .when(F.col("_v").isNull(), "malformed")
                .when(~F.coalesce(objects, F.lit(False)), "not_object")
                .when(~has_text, "missing_text")
                .when(~has_category, "missing_category"))
@@ -132,8 +137,9 @@ def strict_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     The check is a filter, so it runs however the result is consumed.
     """
     classified = classify(lines, line_col)
+    of_file = F.concat(F.lit(" of "), F.col("file_name")) if "file_name" in lines.columns else F.lit("")
     fail = F.raise_error(F.concat(F.lit("invalid JSON line "), F.col("line_id").cast("string"),
-                                  F.lit(": "), F.col("reason")))
+                                  F.coalesce(of_file, F.lit("")), F.lit(": "), F.col("reason")))
     checked = classified.where(F.when(F.col("reason").isNotNull(), fail).otherwise(F.lit(True))
                               .cast("boolean"))
     return records(checked).select("review_text", "category")
@@ -195,3 +201,39 @@ def read_quarantined(spark, out: str) -> DataFrame:
     return _with_status(spark, out, "quarantined", [
         T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.LongType()), T.StructField("reason", T.StringType())])
+
+
+def file_names(spark, folder: str) -> DataFrame:
+    """``(path, file_name)`` of every file in a folder, empty ones included; no content is read."""
+    names = [n for n in session.list_files(spark, folder) if not n.startswith(("_", "."))]
+    return spark.createDataFrame([(f"{folder}/{n}", n) for n in names], "path string, file_name string")
+
+
+def check_files(spark, folder: str) -> DataFrame:
+    """Per file of a folder, whether a strict read would pass, and the first line that fails it.
+
+    Returns ``(file_name, lines, blank_lines, invalid_lines, documents, first_invalid_line, reason)``.
+    Lines end at line feeds and are numbered by their place in the file.  A large file is read by several
+    tasks, each of which knows only the places within its own split; the lines of the splits before
+    it are added from a table of one row per split.
+    """
+    # Spark gives file names as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    raw = spark.read.option("lineSep", "\n").text(folder).select(
+        F.monotonically_increasing_id().alias("row"), name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
+    rows = classify(raw, keep_blank=True)
+    blank, invalid = cleaned_line(F.col("line")) == "", F.col("reason").isNotNull()
+    # Rows of a split are numbered without gaps, so a difference of numbers is a difference of lines.
+    splits = rows.groupBy("file_name", "start").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("blank"), F.count_if(invalid).alias("invalid"),
+        F.sum(F.when(~blank & ~invalid, F.size("items")).otherwise(0)).alias("documents"),
+        F.min("row").alias("first"), F.min(F.when(invalid, F.struct("row", "reason"))).alias("bad"))
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    line_no = F.coalesce(before, F.lit(0)) + F.col("bad.row") - F.col("first") + 1
+    found = splits.withColumn("bad", F.when(F.col("bad").isNotNull(), F.struct(line_no.alias("line_no"), F.col("bad.reason")))).groupBy("file_name").agg(
+        *(F.sum(c).alias(c) for c in ("lines", "blank", "invalid", "documents")), F.min("bad").alias("bad"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return file_names(spark, folder).join(found, "file_name", "left").select(
+        "file_name", count("lines").alias("lines"), count("blank").alias("blank_lines"), count("invalid").alias("invalid_lines"),
+        count("documents").alias("documents"), F.col("bad.line_no").alias("first_invalid_line"), F.col("bad.reason").alias("reason"))

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_report_text(report: DataFrame, path: str) -> None:
+def write_report_text(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``(line_no, line)`` as bare text lines in ``line_no`` order."""
-    (report.repartition(1).sortWithinPartitions("line_no").select("line")
-           .write.mode("errorifexists").text(path))
+    report.repartition(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path)
 
 
 def write_report_tsv(keyed: DataFrame, path: str) -> None:
