@@ -18,7 +18,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def short_batches(spark: SparkSession, rows: int = 2000) -> None:
+def short_batches(spark: SparkSession, rows: int = 500) -> None:
     """Sets how many rows Spark hands to Python at a time in this session.  The usual 10,000 are
     many for whole texts, and both sides hold a batch in memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
