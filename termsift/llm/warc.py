@@ -50,24 +50,41 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, da
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def parse(data: bytes) -> dict:
-    """The page a record describes; raises ``ValueError`` where header, lengths or digest are wrong."""
+def page_of(record_id: str | None) -> int | None:
+    """The page_id within a record id of :func:`record`; None for ids of other writers."""
+    own = URN.fullmatch(record_id or "")
+    return int(own[1]) if own and own[1] != "none" else None
+
+
+def parse(data: bytes) -> dict | None:
+    """The page a record describes; None for records that hold none, such as ``warcinfo``.
+
+    Archives of other writers are read too: their record ids stay text, and payloads without a SHA-256
+    digest get one.  Raises ``ValueError`` where header, lengths or digest are wrong.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if not found or not version.startswith("WARC/1."):
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not found or not version.startswith("WARC/1.") or not {"warc-type", "warc-record-id", "content-length"} <= set(fields):
         raise ValueError("not a WARC record")
-    if len(rest) != int(fields["Content-Length"]) + 4 or rest[-4:] != b"\r\n\r\n":
-        raise ValueError(f"{fields['WARC-Record-ID']}: wrong record length")
+    record_id, kind = fields["warc-record-id"], fields["warc-type"].lower()
+    if fields["content-length"] != str(len(rest) - 4) or rest[-4:] != b"\r\n\r\n":
+        raise ValueError(f"{record_id}: wrong record length")
+    if kind not in ("response", "revisit"):
+        return None
     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    length = int(re.search(rb"(?mi)^content-length: (\d+)", http)[1])
-    digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "revisit"
-    if not revisit and (len(payload) != length or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"{fields['WARC-Record-ID']}: wrong payload")
-    number = lambda name: None if URN.fullmatch(fields[name])[1] == "none" else int(URN.fullmatch(fields[name])[1])
-    return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "payload_bytes": length,
-            "payload_digest": digest, "record_type": fields["WARC-Type"],
-            "refers_to": number("WARC-Refers-To") if revisit else None, "payload": None if revisit else payload}
+    sent = re.search(rb"(?mi)^content-length: *(\d+)", http)
+    stated = re.fullmatch(r"sha-?256:([0-9a-f]{64})", fields.get("warc-payload-digest", "").lower())
+    length, digest = int(sent[1]) if sent else None, stated[1] if stated else None
+    if kind == "response":
+        actual = hashlib.sha256(payload).hexdigest()
+        if length not in (None, len(payload)) or digest not in (None, actual):
+            raise ValueError(f"{record_id}: wrong payload")
+        length, digest = len(payload), actual
+    refers_to = fields.get("warc-refers-to") if kind == "revisit" else None
+    return {"page_id": page_of(record_id), "url": fields.get("warc-target-uri"), "payload_bytes": length, "payload_digest": digest,
+            "record_type": kind, "refers_to": page_of(refers_to), "payload": payload if kind == "response" else None,
+            "record_id": record_id, "refers_to_id": refers_to}
 
 
 def write_archive(uri: str, records: Iterator[bytes], level: int = 3) -> int:
@@ -146,16 +163,22 @@ def write(pages: DataFrame, smallest: int = 100) -> DataFrame:
 
 
 def read(archives: DataFrame) -> DataFrame:
-    """The pages in the archives of :func:`write`, one row per record.  ``payload`` is null for
-    revisits; their length and digest are those of the page they refer to."""
+    """The pages in ``archives (path)``, one row per response or revisit; other records are skipped.
+
+    ``payload`` is null for revisits; their length and digest are those of the page they refer to, where the
+    record states them.  ``page_id`` and ``refers_to`` are known for archives of :func:`write` only,
+    ``record_id`` and ``refers_to_id`` for all.
+    """
     fields = [("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-              ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]
+              ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
+              ("record_id", pa.string()), ("refers_to_id", pa.string())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch.column("path").to_pylist()):
             rows: list[dict] = []
             for data in read_archive(path):
-                rows.append(parse(data))
+                if (page := parse(data)) is not None:
+                    rows.append(page)
                 if len(rows) == 1024:
                     yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(fields))
                     rows.clear()
@@ -164,4 +187,4 @@ def read(archives: DataFrame) -> DataFrame:
 
     return archives.repartition(max(1, archives.count())).mapInArrow(
         run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-             "refers_to long, payload binary")
+             "refers_to long, payload binary, record_id string, refers_to_id string")

@@ -206,6 +206,24 @@ def test_pipeline_keeps_one_of_each_text(spark, scratch_dir):
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).select("doc_id").collect()} == {*range(60)} - {1} | {101}
 
 
+def test_archives_of_other_writers(spark, scratch_dir):
+    def made_up(kind, block, **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}>", "Content-Length": len(block), **more}
+        return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    records = [made_up("warcinfo", b"software: x\r\n"), made_up("request", b"GET / HTTP/1.1\r\n\r\n"),
+               made_up("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody", **{"WARC-Payload-Digest": "sha1:ABC"}),
+               made_up("revisit", b"HTTP/1.1 200 OK\r\n\r\n", **{"WARC-Refers-To": "<urn:uuid:response>"})]
+    warc.write_archive(f"{scratch_dir}/b.warc.zst", iter(records))
+    response, revisit = warc.read(spark.createDataFrame([(f"{scratch_dir}/b.warc.zst",)], "path string")).collect()
+    assert (response.page_id, response.record_id, bytes(response.payload), response.payload_bytes) == (None, "<urn:uuid:response>", b"body", 4)
+    assert response.payload_digest == hashlib.sha256(b"body").hexdigest()
+    assert (revisit.refers_to_id, revisit.payload, revisit.payload_digest) == ("<urn:uuid:response>", None, None)
+    for damaged in (b"", b"WARC/1.0\r\n\r\n", records[2][:-5], b"WARC/1.0\r\nno colon\r\n\r\nx\r\n\r\n"):
+        with pytest.raises(ValueError):
+            warc.parse(damaged)
+
+
 def test_a_table_delivered_twice_gives_each_text_once(spark, scratch_dir):
     distinct = lambda i: " ".join(f"word{i}x{j}" for j in range(60)) + "."
     docs = documents(spark, [(i, distinct(i)) for i in range(20)] + [(50, distinct(3)), (None, distinct(99))])
