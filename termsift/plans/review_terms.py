@@ -16,9 +16,8 @@ from termsift.operators import scoring, selection
 from termsift.operators.versions import latest_versions
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
-from termsift.plans.presence import (category_totals, presence_cells, presence_counts,
-                                     presence_pairs, presence_scores, presence_top_terms,
-                                     small_totals)
+from termsift.plans.presence import (cells_from_counts, presence_cells, presence_counts, presence_scores,
+                                     presence_top_terms)
 from termsift.profiles import AS_WRITTEN, DEFAULT_K, TEXTBOOK
 from termsift.session import spread, stored
 from termsift.sources.tables import read_table
@@ -226,18 +225,13 @@ def top_terms_by_product_category(spark: SparkSession, data_dir: str) -> DataFra
     """
     reviews = read_table(spark, data_dir, "reviews")
     docs = spread(D.corpus(reviews, "review_text", "asin"))
-    stop = corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS)
+    counts = presence_counts(docs, corpora.stopword_list(spark, data_dir, corpora.REVIEW_STOPWORDS))
     catalogue = (read_table(spark, data_dir, "products")
                  .where(F.col("main_category").isNotNull())
                  .select(F.col("asin").alias("category"), "main_category"))
-    pairs = (presence_pairs(docs, stop).join(catalogue, "category")
-             .groupBy(F.col("main_category").alias("category"), "term")
-             .agg(F.sum("a").alias("a")))
-    pairs = stored(pairs, "pairs")
-    totals = (category_totals(docs).join(catalogue, "category")
-              .groupBy(F.col("main_category").alias("category"))
-              .agg(F.sum("n_c").alias("n_c")))
-    scores = scoring.chi2_scores(scoring.cells(pairs, small_totals(totals)))
+    by_category = stored(counts.join(catalogue, "category").groupBy(F.col("main_category").alias("category"), "term")
+                         .agg(F.sum("n").alias("n")), "counts")
+    scores = scoring.chi2_scores(cells_from_counts(by_category))
     return selection.top_terms(scores).select("category", "term", "chi2",
                                               F.col("rank").cast("int"))
 

@@ -22,7 +22,7 @@ STOP = ["the", "ab", "Ab"]
 
 
 def python_pieces(text: str, line_breaks: bool) -> list[str]:
-    delimiters = re.escape(" \t" + ("\r\n" if line_breaks else "") + T.DELIMITER_PUNCTUATION)
+    delimiters = re.escape(" \t!\"#$%&'()*+,-./:;=?@[]_{}~§€" + ("\r\n" if line_breaks else ""))
     return re.split(f"[{delimiters}\\d]+", text)
 
 
