@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsift.operators import documents as D
-from termsift.plans import corpora, review_terms
+from termsift.plans import corpora, review_terms, steps, vocabulary
 from termsift.plans.presence import presence_cells, presence_counts, presence_scores, presence_top_terms
 from tests.oracle import assert_same_rows
 
@@ -36,6 +36,12 @@ def test_top_terms_reads_the_text_once(spark, data_root, reviews):
     assert not any(node in plan + counting for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("job", [steps.attach_term_totals, steps.attach_category_totals, steps.attach_corpus_total,
+                                 review_terms.top_terms_by_product_category, vocabulary.category_tree_terms])
+def test_totals_come_from_stored_counts(spark, data_root, job):
+    assert "review_text" not in executed_plan(job(spark, f"{data_root}/sf0.001"))
+
+
 def test_term_totals_use_no_window(spark, data_root):
     plan = executed_plan(review_terms.contingency_table(spark, f"{data_root}/sf0.01"))
     assert "Window" not in plan
