@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
-from termsift.operators import bursts, documents, phrases, redundancy, scoring, selection, significance, spelling
+from termsift.operators import (bursts, documents, phrases, redundancy, scoring, selection, significance, spelling,
+                                stability)
 from termsift.operators.counts import category_counts, term_category_counts, term_counts
 from termsift.operators.versions import latest_versions
 from termsift.plans import corpora
 from termsift.plans import sql_text as S
-from termsift.plans.presence import category_totals, presence_cells, presence_counts, presence_pairs, small_totals
+from termsift.plans.presence import (category_totals, presence_cells, presence_counts, presence_pairs,
+                                     presence_top_terms, small_totals)
 from termsift.session import spread, stored
 from termsift.sources.tables import read_table
 
@@ -97,6 +99,13 @@ def category_tree_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.top_terms(scores, by=["parent"]).select("parent", "category", "term", "chi2", F.col("rank").cast("int"))
 
 
+def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected terms with the share of resampled corpora that would select them again."""
+    docs, stop = _corpus(spark, data_dir)
+    chosen = stored(presence_top_terms(docs, stop).select("category", "term", "rank"), "selection")
+    return stability.selection_shares(documents.with_terms(docs, stop), chosen)
+
+
 # DuckDB statement of what the tree job returns, written straight from its definition.
 CATEGORY_TREE_TERMS_SQL = S.with_(
     S.stopwords(corpora.REVIEW_STOPWORDS),

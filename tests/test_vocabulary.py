@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termsift.operators import bursts, phrases, redundancy, significance, spelling
+from termsift.operators import bursts, phrases, redundancy, significance, spelling, stability
 from termsift.operators.documents import with_terms
 from termsift.operators.scoring import chi2_scores
 from termsift.plans.presence import presence_cells, presence_top_terms
@@ -145,3 +145,44 @@ def test_bursts_are_runs_of_raised_months(spark):
     assert [tuple(r)[:4] for r in got] == [("sudden", 3, 4, 80), ("sudden", 9, 9, 40)]
     p = 121 / 1200
     assert got[1].weight == pytest.approx(40 * math.log(2) + 60 * math.log((1 - 2 * p) / (1 - p)))
+
+
+def test_selection_shares_match_separate_resamples(spark, invented):
+    docs, rows = invented
+    k, n, rng = 4, len(rows), np.random.default_rng(5)
+    docs = docs.select("text", "category")
+    chosen = presence_top_terms(docs, k=k).select("category", "term", "rank").persist()
+    got = {(r.category, r.term): r.selected_share for r in stability.selection_shares(with_terms(docs), chosen, k).collect()}
+    assert got.keys() == {(r.category, r.term) for r in chosen.collect()}
+
+    held = [(set(t for t in text.split() if len(t) > 1), category) for _, text, category in rows]
+    names = sorted({t for terms, _ in held for t in terms})
+    holds = np.array([[t in terms for t in names] for terms, _ in held], dtype=float)
+    times, repeats = Counter(), 1000
+    for _ in range(repeats):
+        weight = rng.multinomial(n, np.full(n, 1 / n)).astype(float)
+        n_t = weight @ holds
+        for category in "abc":
+            inside = weight * [c == category for _, c in held]
+            a, n_c = inside @ holds, inside.sum()
+            with np.errstate(invalid="ignore", divide="ignore"):
+                chi2 = n * (a * n - n_t * n_c) ** 2 / (n_t * (n - n_t) * n_c * (n - n_c))
+            ranked = sorted((-x, t) for x, t, held_inside in zip(chi2, names, a) if held_inside)
+            times.update((category, t) for _, t in ranked[:k])
+    errors = [abs(share - times[pair] / repeats) for pair, share in got.items()]
+    assert max(errors) <= 0.15 and 0 < min(got.values()) < 1
+
+
+def test_draws_do_not_depend_on_row_order(spark, invented):
+    docs = with_terms(invented[0].select("text", "category"))
+    draws = lambda df: sorted(map(repr, stability.with_draws(df, resamples=7, per_block=100).collect()))
+    first = draws(docs)
+    assert first == draws(docs.orderBy(F.desc("text")).repartition(3))
+    totals = stability.with_draws(docs, resamples=7, per_block=100).select(F.posexplode("draws")).groupBy("pos").agg(F.sum("col").alias("n"))
+    assert {r.n for r in totals.collect()} == {len(invented[1])}
+
+
+def test_an_empty_corpus_has_no_shares(spark):
+    docs = spark.createDataFrame([], "text string, category string")
+    chosen = presence_top_terms(docs).select("category", "term", "rank")
+    assert stability.selection_shares(with_terms(docs), chosen).count() == 0
