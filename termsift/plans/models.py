@@ -47,7 +47,7 @@ def _vocabulary(train: DataFrame, stop) -> DataFrame:
     return presence_top_terms(train.select("text", "category"), stop).select("term").distinct()
 
 
-def _best_class(rows: DataFrame, keep: list[str]) -> DataFrame:
+def best_class(rows: DataFrame, keep: list[str]) -> DataFrame:
     """``(*keep, cls, s)``: the class with the highest of ``scores``, an array of
     ``(cls, s)``.  Scores within the tolerance tie, and the smallest class wins."""
     best = rows.select(*keep, "scores", F.array_max(F.transform("scores", lambda x: x["s"])).alias("s"))
@@ -97,14 +97,14 @@ def assign_categories(train: DataFrame, docs: DataFrame, vocabulary: DataFrame,
         F.collect_list(F.when(known, F.struct("cls", "prior", "per_token", "w"))).alias("seen")), "class_weights")
 
     constants = classes.agg(F.collect_list(F.struct("cls", "prior", "per_token"))).scalar()
-    by_length = _best_class(rows.select("tokens").distinct().withColumn("classes", constants).select(
+    by_length = best_class(rows.select("tokens").distinct().withColumn("classes", constants).select(
         "tokens", F.transform("classes", lambda c: F.struct(
             c["cls"].alias("cls"), (c["prior"] - F.col("tokens") * c["per_token"]).alias("s"))).alias("scores")), ["tokens"])
     scored = rows.join(by_length, "tokens").select(*keys, F.array_append(
         F.transform("seen", lambda c: F.struct(
             c["cls"].alias("cls"), (c["prior"] - F.col("tokens") * c["per_token"] + c["w"]).alias("s"))),
         F.struct("cls", "s")).alias("scores"))
-    return _best_class(scored, keys).select(*keys, F.col("cls").alias("assigned"))
+    return best_class(scored, keys).select(*keys, F.col("cls").alias("assigned"))
 
 
 def _accuracy(assigned: DataFrame) -> DataFrame:
