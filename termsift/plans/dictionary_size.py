@@ -62,35 +62,36 @@ def accuracy_by_size(docs: DataFrame, stop, sizes: Sequence[int] = SIZES, folds:
     v_size = ranks.groupBy("fold").agg(_by_size(F.lit(1), sizes).alias("v"))
     s_c = known.groupBy("fold", "cls").agg(_by_size(F.col("occ"), sizes).alias("s_c"))
     n = totals.groupBy("fold").agg(F.sum("n_c").alias("n"))
-    index = F.explode(F.sequence(F.lit(0), F.lit(len(sizes) - 1))).alias("size")
-    per_token = F.ln(F.coalesce(F.get("s_c", "size"), F.lit(0)) + F.get("v", "size"))
+    per_token = F.transform("v", lambda v, i: F.ln(F.coalesce(F.get("s_c", i), F.lit(0)) + v))
     # Without a dictionary no token is scored and the prior decides.
-    classes = (totals.withColumnRenamed("category", "cls").join(n, "fold").join(v_size, "fold", "left")
-               .join(s_c, ["fold", "cls"], "left").select("*", index)
-               .select("fold", "size", "cls", F.ln(F.col("n_c") / F.col("n")).alias("prior"),
-                       F.coalesce(per_token, F.lit(0.0)).alias("per_token")))
-    classes = stored(classes, "class-constants")
+    classes = stored(totals.withColumnRenamed("category", "cls").join(n, "fold").join(v_size, "fold", "left")
+                     .join(s_c, ["fold", "cls"], "left")
+                     .select("fold", "cls", F.ln(F.col("n_c") / F.col("n")).alias("prior"), per_token.alias("per_token")),
+                     "class-constants")
 
     # A dictionary term adds 1 to the document's tokens (the null class) and a weight to every class that has seen it.
     weights = known.select("fold", "term", "cls", "rank", F.ln(F.col("occ") + 1.0).alias("w")).unionByName(
         ranks.select("fold", "term", F.lit(None).cast("string").alias("cls"), "rank", F.lit(1.0).alias("w")))
     seen = (tokens.join(weights, ["fold", "term"], "left")
-            .groupBy("doc", "fold", "category", "cls").agg(_by_size(F.col("tf") * F.col("w"), sizes).alias("w"))
-            .select("doc", "fold", "category", "cls", F.posexplode("w").alias("size", "w")))
-    rows = stored(seen.join(classes, ["fold", "size", "cls"], "left").groupBy("doc", "fold", "category", "size").agg(
-        F.coalesce(F.max(F.when(F.col("cls").isNull(), F.col("w"))), F.lit(0.0)).alias("tokens"),
-        F.collect_list(F.when(F.col("cls").isNotNull(), F.struct("cls", "prior", "per_token", "w"))).alias("seen")), "class-weights")
+            .groupBy("doc", "fold", "category", "cls").agg(_by_size(F.col("tf") * F.col("w"), sizes).alias("w")))
+    known_class = F.col("cls").isNotNull()
+    rows = stored(seen.join(classes, ["fold", "cls"], "left").groupBy("doc", "fold", "category").agg(
+        F.max(F.when(~known_class, F.col("w"))).alias("lengths"),
+        F.collect_list(F.when(known_class, F.struct("cls", "prior", "per_token", "w"))).alias("seen")), "class-weights")
 
     # Classes that have seen none of a document's terms differ by its length alone: one best class per length.
+    each_size = F.explode(F.sequence(F.lit(0), F.lit(len(sizes) - 1))).alias("size")
+    sized = rows.select("*", each_size).withColumn("tokens", F.coalesce(F.get("lengths", "size"), F.lit(0.0)))
+    constant = lambda per_token: F.coalesce(F.get(per_token, "size"), F.lit(0.0))
     per_length = ["fold", "size", "tokens"]
-    lengths = rows.select(*per_length).distinct().join(classes, ["fold", "size"]).select(
-        *per_length, "cls", (F.col("prior") - F.col("tokens") * F.col("per_token")).alias("s"))
+    lengths = sized.select(*per_length).distinct().join(classes, "fold").select(
+        *per_length, "cls", (F.col("prior") - F.col("tokens") * constant("per_token")).alias("s"))
     best = F.max("s").over(Window.partitionBy(*per_length))
     by_length = (lengths.withColumn("best", best).where(F.abs(F.col("s") - F.col("best")) <= TIE_TOLERANCE * F.abs("best"))
                  .groupBy(*per_length).agg(F.min("cls").alias("cls"), F.max("s").alias("s")))
-    scored = rows.join(by_length, per_length).select("category", "size", F.array_append(
+    scored = sized.join(by_length, per_length).select("category", "size", F.array_append(
         F.transform("seen", lambda c: F.struct(
-            c["cls"].alias("cls"), (c["prior"] - F.col("tokens") * c["per_token"] + c["w"]).alias("s"))),
+            c["cls"].alias("cls"), (c["prior"] - F.col("tokens") * constant(c["per_token"]) + F.get(c["w"], "size")).alias("s"))),
         F.struct("cls", "s")).alias("scores"))
     # Counted without a filter: Spark would move one below the scores and compute them once per class.
     correct = best_class(scored, ["category", "size"]).groupBy("size").agg(
