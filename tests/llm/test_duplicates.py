@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -108,14 +109,31 @@ def test_exact_duplicates(spark, odd, none):
             assert (r.keep_id, r.group_size, r.text_sha256, r.kept) == (keep, size, digest, keep == r.doc_id)
 
 
-def test_index_splits_buckets_and_chains_collisions(scratch_dir, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "SEGMENT_BYTES", 500)
-    texts = exact_dedup.TextFiles(scratch_dir)
-    index = exact_dedup.ExtendibleIndex(texts, bucket=4)
+def test_index_splits_buckets_and_chains_collisions(scratch_dir):
+    files = exact_dedup.TaskFiles(scratch_dir)
+    index = exact_dedup.ExtendibleIndex(files, bucket=4, waiting_bytes=500)
     for turn in range(2):
         for i in range(300):
-            index.add(i * 7 % 150 - 20, str(i), f"text {i}".encode(), turn, i, 1)  # each key has two texts
-    assert len(index.groups) == 300 and index.depth >= 5 and len(texts.files) > 2
-    assert all(g[4] == 2 and g[2] == 1 for g in index.groups)
-    texts.remove()
-    assert not list(__import__("pathlib").Path(scratch_dir).iterdir())
+            doc_id = None if i == 5 else i + turn
+            index.add(i * 7 % 150 - 20, bytes([i % 256]) * 32, f"text {i}".encode(), turn, doc_id, 1)  # each key has two texts
+    groups = np.concatenate(list(index.groups()))
+    assert len(groups) == 300 and index.depth >= 5
+    assert (groups["rows"] == 2).all() and (groups["points"] == 1).all() and (~groups["has_id"]).sum() == 1
+    assert sorted(groups["doc_id"]) == sorted(0 if i == 5 else i + 1 for i in range(300))
+    files.remove(files.present)
+    assert not list(Path(scratch_dir).iterdir())
+
+
+def test_copies_cost_no_reads_of_their_own(scratch_dir, monkeypatch):
+    files, opened = exact_dedup.TaskFiles(scratch_dir), []
+    read = files.open
+    monkeypatch.setattr(files, "open", lambda number: opened.append(number) or read(number))
+    index = exact_dedup.ExtendibleIndex(files, waiting_bytes=100_000)
+    for i in range(100_000):
+        index.add(1, b"c" * 32, b"copied " * 100, 700, i, 1)
+        if i % 100 == 0:
+            index.add(i + 2, b"o" * 32, b"%d " % i * 200, 600, i, 1)
+    (groups,) = index.groups()
+    copied = groups[groups["key"] == 1]
+    assert copied["rows"].tolist() == [100_000] and copied["doc_id"].tolist() == [0] and len(groups) == 1001
+    assert len(opened) < 100
