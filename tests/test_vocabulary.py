@@ -120,6 +120,14 @@ def test_misspellings_equal_all_pairs_of_similar_terms(spark):
     assert_same_rows(got.collect(), expected)
 
 
+def test_shortened_forms_are_not_gathered_in_the_driver(spark, scratch_dir):
+    counts = spark.range(1, 2000).select(F.concat(F.lit("made up "), "id").alias("term"), F.col("id").alias("documents"))
+    counts.write.parquet(f"{scratch_dir}/counts")
+    nearest = spelling.nearest_common(spark.read.parquet(f"{scratch_dir}/counts"))
+    assert nearest.count() > 0
+    assert "Broadcast" not in nearest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_raised_months_equal_an_exhaustive_search():
     rng = np.random.default_rng(1)
     for months in (1, 2, 5, 7):
