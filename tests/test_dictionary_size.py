@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -64,3 +65,14 @@ def test_accuracy_equals_separate_models(spark, rows):
     expected = [(k, len(rows), correct_documents(rows, k, 5)) for k in (1, 3, 40)]
     assert [(r.k, r.documents, r.correct) for r in got] == expected
     assert [r.accuracy for r in got] == [c / n if n else None for _, n, c in expected]
+
+
+def test_what_is_stored_does_not_grow_with_documents_times_classes(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{chr(97 + rng.randrange(10))}{chr(97 + rng.randrange(10))}" for _ in range(30)), f"made up {i * 7 % 30}")
+            for i in range(2000)]
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*.parquet") if f.is_file())
+    before = size()
+    accuracy_by_size(spark.createDataFrame(rows, "id long, text string, category string"), []).collect()
+    assert size() - before < 2 * sum(len(text) for _, text, _ in rows)
